@@ -16,6 +16,7 @@ from cabtrail.operators.conform import union_fleets, window_lines
 from cabtrail.operators.spec import apply_spec, check_headers, spec_from_table
 from cabtrail.session import work_dir
 from cabtrail.sinks.files import write_by_format
+from cabtrail.plans.trips import WINDOW_LINES_SQL, timestamp_sql
 from cabtrail.sources.tables import raw_trip_lines, read_table
 
 # DuckDB statement of the default retention manifest over feed_specs.
@@ -184,3 +185,42 @@ def cast_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_decode_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.flag_decode_profile(_window_lines(spark, tables_dir))
 
+
+
+_PICKUP = timestamp_sql("pickup_text")
+
+WRONG_YEAR_QUARANTINE_SQL = f"""
+SELECT taxi_type, source_file, source_year, pickup_text AS raw_pickup,
+  CAST(year(ts) AS INTEGER) AS pickup_year,
+  CASE WHEN ts IS NULL THEN 'unparseable_pickup' ELSE 'wrong_year' END AS reason
+FROM (SELECT *, {_PICKUP} AS ts FROM ({WINDOW_LINES_SQL}))
+WHERE ts IS NULL OR year(ts) <> source_year
+"""
+
+FILE_QUALITY_REPORT_SQL = f"""
+WITH g AS (SELECT *, count(*) AS n FROM ({WINDOW_LINES_SQL}) GROUP BY ALL),
+c AS (SELECT *, {_PICKUP} AS ts FROM g)
+SELECT taxi_type, source_file, sum(n) AS lines,
+  coalesce(sum(n) FILTER (WHERE ts IS NOT NULL AND year(ts) = source_year), 0) AS kept,
+  coalesce(sum(n) FILTER (WHERE ts IS NULL), 0) AS unparseable_pickup,
+  coalesce(sum(n) FILTER (WHERE ts IS NOT NULL AND year(ts) <> source_year), 0) AS wrong_year,
+  coalesce(sum(n) FILTER (WHERE ts IS NOT NULL AND year(ts) = source_year AND month(ts) <> source_month), 0)
+    AS other_month,
+  sum(n) - count(*) AS repeated_lines
+FROM c GROUP BY taxi_type, source_file
+"""
+
+EXACT_DUPLICATE_LINES_SQL = """
+SELECT 'yellow' AS taxi_type, source_file, sum(n) AS lines, count(*) AS distinct_lines,
+  sum(n) - count(*) AS extra_copies
+FROM (SELECT *, count(*) AS n FROM yellow_trips_raw GROUP BY ALL) GROUP BY source_file
+UNION ALL
+SELECT 'green', source_file, sum(n), count(*), sum(n) - count(*)
+FROM (SELECT *, count(*) AS n FROM green_trips_raw GROUP BY ALL) GROUP BY source_file
+"""
+
+FLAG_DECODE_PROFILE_SQL = f"""
+SELECT taxi_type, store_and_fwd_flag AS raw_flag, NOT (store_and_fwd_flag IS NOT DISTINCT FROM 'N') AS decoded,
+  count(*) AS lines
+FROM ({WINDOW_LINES_SQL}) GROUP BY ALL
+"""

@@ -92,14 +92,26 @@ def _dec(x: str) -> str:
     )
 
 
-# DuckDB statement of the conformed trip table over the raw line tables, used to
-# check the Spark plan. It keeps source_file; select it away for the plain table.
-CONFORMED_TRIPS_SQL = f"""
-WITH raw AS (
+# DuckDB statement of the window lines of both fleets, all fields as text, the two
+# time columns renamed pickup_text and dropoff_text.
+WINDOW_LINES_SQL = f"""
+SELECT * FROM (
   {_raw_side("yellow", "yellow_trips_raw", "tpep", _COMMON_RAW)}
   UNION ALL
   {_raw_side("green", "green_trips_raw", "lpep", _COMMON_RAW | {"ehail_fee", "payment_type", "trip_type"})}
-), typed AS (
+) WHERE source_year * 100 + source_month BETWEEN 201801 AND 202012
+"""
+
+
+def timestamp_sql(x: str) -> str:
+    """DuckDB expression typing text ``x`` to a naive timestamp, as the Spark job does."""
+    return _ts(x)
+
+
+# DuckDB statement of the conformed trip table over the raw line tables, used to
+# check the Spark plan. It keeps source_file; select it away for the plain table.
+CONFORMED_TRIPS_SQL = f"""
+WITH raw AS ({WINDOW_LINES_SQL}), typed AS (
   SELECT source_file, taxi_type, source_year, source_month,
     {_int("VendorID")} AS VendorID,
     {_ts("pickup_text")} AS pep_pickup_datetime,
@@ -122,7 +134,6 @@ WITH raw AS (
     {_int("trip_type")} AS trip_type,
     congestion_surcharge
   FROM raw
-  WHERE source_year * 100 + source_month BETWEEN 201801 AND 202012
 )
 SELECT *, CAST(isodow(pep_pickup_datetime) AS INTEGER) AS day,
   strftime(pep_pickup_datetime, '%a') AS day_name,
