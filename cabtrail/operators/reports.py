@@ -179,7 +179,7 @@ def approx_distinct_routes_by_month(trips: DataFrame, rsd: float = 0.01) -> Data
     return both.groupBy("taxi_type", "year", "month").agg(F.approx_count_distinct(route, rsd).alias("routes"))
 
 
-def approx_speed_quantiles(trips: DataFrame, group: Sequence[str] = ("taxi_type",), accuracy: int = 10000) -> DataFrame:
+def approx_speed_quantiles(trips: DataFrame, group: Sequence[str] = ("taxi_type",), accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p90 and p99 of per-trip speed per group.
 
     ``percentile_approx`` keeps a bounded summary per group and task, with rank error
