@@ -1,0 +1 @@
+"""DataFrame → DataFrame steps: conforming, retention audits, headers, specs, quality, reports."""

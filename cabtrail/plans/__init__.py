@@ -1,0 +1 @@
+"""Jobs taking a session and paths: reports, audits, lake jobs and fleet loads."""

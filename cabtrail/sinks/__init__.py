@@ -1,0 +1 @@
+"""Writers: tables by format name and the partitioned trip lake."""

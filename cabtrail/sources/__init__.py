@@ -1,0 +1 @@
+"""Readers: data-folder tables, landed CSV files, the trip lake."""

@@ -1,0 +1 @@
+"""Structured Streaming: incremental file ingest and live views."""

@@ -1,7 +1,7 @@
 """The three reports on hand-built frames, with exact rows.
 
-Inputs and expected rows are those of the original project's report tests. Unlike
-those tests, the comparison is exact: extra rows or a wrong order fail.
+Small hand-built inputs with known answers; the comparison is exact, so extra rows or
+a wrong order fail.
 """
 
 from __future__ import annotations
