@@ -16,7 +16,8 @@ from cabtrail.operators.conform import union_fleets, window_lines
 from cabtrail.operators.spec import apply_spec, check_headers, spec_from_table
 from cabtrail.session import work_dir
 from cabtrail.sinks.files import write_by_format
-from cabtrail.plans.trips import WINDOW_LINES_SQL, timestamp_sql
+from cabtrail.feeds import TRIP_COLUMNS
+from cabtrail.plans.trips import WINDOW_LINES_SQL, timestamp_sql, typed_sql
 from cabtrail.sources.tables import raw_trip_lines, read_table
 
 # DuckDB statement of the default retention manifest over feed_specs.
@@ -224,3 +225,27 @@ SELECT taxi_type, store_and_fwd_flag AS raw_flag, NOT (store_and_fwd_flag IS NOT
   count(*) AS lines
 FROM ({WINDOW_LINES_SQL}) GROUP BY ALL
 """
+
+
+def _cast_failure_counts() -> str:
+    parts = []
+    for name, type_name in TRIP_COLUMNS:
+        if name == "store_and_fwd_flag" or type_name == "string":
+            continue
+        text = {"pep_pickup_datetime": "pickup_text", "pep_dropoff_datetime": "dropoff_text"}.get(name, name)
+        parts.append(
+            f"SELECT taxi_type, '{name}' AS column_name, count(*) FILTER (WHERE {text} IS NULL) AS e, "
+            f"count(*) FILTER (WHERE {text} IS NOT NULL AND ({typed_sql(text, type_name)}) IS NULL) AS f "
+            f"FROM w GROUP BY taxi_type"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_FAILURE_PROFILE_SQL = f"""
+WITH w AS ({WINDOW_LINES_SQL}), c AS ({_cast_failure_counts()}),
+spec AS (SELECT DISTINCT feed_name, position, column_name, source_name FROM feed_columns)
+SELECT s.taxi_type, spec.column_name, coalesce(c.e, 0) AS empty_values, coalesce(c.f, 0) AS invalid_values
+FROM spec JOIN feed_specs s ON s.feed_name = spec.feed_name
+LEFT JOIN c ON c.taxi_type = s.taxi_type AND c.column_name = spec.column_name
+WHERE spec.source_name <> 'store_and_fwd_flag'
+"""

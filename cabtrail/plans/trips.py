@@ -148,3 +148,16 @@ WHERE year(pep_pickup_datetime) = source_year
 TRIPS_CTE = f"WITH t AS ({CONFORMED_TRIPS_SQL})\n"
 
 NORMALIZE_TRIPS_SQL = TRIPS_CTE + "SELECT * EXCLUDE (source_file) FROM t"
+
+
+def typed_sql(x: str, type_name: str) -> str:
+    """DuckDB expression typing text ``x`` to ``type_name`` by the Spark job's rules."""
+    if type_name == "int":
+        return _int(x)
+    if type_name == "double":
+        return _dbl(x)
+    if type_name.startswith("decimal"):
+        return _dec(x)
+    if type_name == "timestamp_ntz":
+        return _ts(x)
+    return x
