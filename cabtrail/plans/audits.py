@@ -249,3 +249,20 @@ FROM spec JOIN feed_specs s ON s.feed_name = spec.feed_name
 LEFT JOIN c ON c.taxi_type = s.taxi_type AND c.column_name = spec.column_name
 WHERE spec.source_name <> 'store_and_fwd_flag'
 """
+
+
+def _yellow_spec_projection() -> str:
+    cols = []
+    for name, type_name in TRIP_COLUMNS:
+        if name in ("ehail_fee", "payment_type", "trip_type", "congestion_surcharge"):
+            continue
+        text = name.replace("pep_", "tpep_") if name.startswith("pep_") else name
+        if name == "store_and_fwd_flag":
+            cols.append(f"NOT ({text} IS NOT DISTINCT FROM 'N') AS {name}")
+        else:
+            cols.append(f"{typed_sql(text, type_name)} AS {name}")
+    return "SELECT source_file, " + ", ".join(cols) + " FROM yellow_trips_raw"
+
+
+# The yellow feed's declared spec applied to every yellow line.
+SPEC_PROJECTION_SQL = _yellow_spec_projection()
