@@ -10,14 +10,17 @@ sent. A key never travels with the rows it came from.
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ANSWER_SCHEMA = "block long, owner int, answer binary"
 
+BLOCK_BYTES = 8 << 20
+
 _CODED_AT_ONCE = 1 << 17
 
 
@@ -63,12 +66,18 @@ def owner_bounds(keys: np.ndarray, owners: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, firsts), [len(keys)]]).astype(np.int64)
 
 
-def messages(block: int, keys: np.ndarray, counts: np.ndarray, owners: int) -> Iterator[dict]:
-    """The messages of one block: its distinct sorted keys and how often it has each (to 255)."""
+def messages(block: int, keys: np.ndarray, counts: np.ndarray, owners: int, dropped_bits: int = 0) -> pa.Table:
+    """The messages of one block: its distinct sorted keys and how often it has each (to 255).
+
+    Keys may travel without their last bits where a false match does no harm.
+    """
     at = owner_bounds(keys, owners)
+    rows = []
     for owner in np.flatnonzero(np.diff(at)):
         part = slice(at[owner], at[owner + 1])
-        yield {"block": block, "owner": int(owner), "keys": encode_sorted(keys[part]), "counts": np.minimum(counts[part], 255).astype(np.uint8).tobytes()}
+        code = encode_sorted(keys[part] >> np.uint64(dropped_bits))
+        rows.append({"block": block, "owner": int(owner), "keys": code, "counts": np.minimum(counts[part], 255).astype(np.uint8).tobytes()})
+    return pa.Table.from_pylist(rows, schema=MESSAGE_TYPE)
 
 
 MESSAGE_TYPE = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -97,6 +106,23 @@ def answers(sent: DataFrame, answer: Callable[[np.ndarray], bytes]) -> DataFrame
     return sent.groupBy("owner").applyInArrow(run, ANSWER_SCHEMA)
 
 
+def answered(keys: np.ndarray, owners: int, replies: pa.Table, width: int) -> np.ndarray:
+    """One value per key of a block, of ``width`` (1 or 8) bits, from its owners' answers."""
+    at = owner_bounds(keys, owners)
+    out = np.zeros(len(keys), np.uint8)
+    for owner, reply in zip(replies["owner"].to_pylist(), replies["answer"].to_pylist(), strict=True):
+        part, values = slice(at[owner], at[owner + 1]), np.frombuffer(reply, np.uint8)
+        out[part] = values if width == 8 else np.unpackbits(values, count=part.stop - part.start)
+    return out
+
+
+def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Rows as ``block, id, text``, in blocks of about ``BLOCK_BYTES``, and all texts' bytes."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    block = F.pmod(F.xxhash64(id_col), F.lit(-(-size // BLOCK_BYTES) or 1))
+    return docs.select(block.alias("block"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")), size
+
+
 def repeated_bits(counts: np.ndarray) -> bytes:
     """A bitmap of the keys that occur more than once."""
     return np.packbits(counts > 1).tobytes()

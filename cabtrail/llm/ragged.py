@@ -22,6 +22,8 @@ _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_IS_BLANK = np.zeros(256, dtype=bool)
+_IS_BLANK[32] = True
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -70,21 +72,21 @@ def parts_by_size(texts: pa.Array, most: int = 4 * PIECE_BYTES) -> Iterator[tupl
         lo = hi
 
 
-def _piece_ends(raw: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+def _piece_ends(raw: np.ndarray, gap: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cuts the bytes into pieces that never cut a word."""
     lo, n = 0, len(raw)
     while lo < n:
         hi = min(lo + PIECE_BYTES, n)
-        while hi < n and not _IS_SPACE[raw[hi]]:
-            ahead = np.flatnonzero(_IS_SPACE[raw[hi : hi + 4096]])
+        while hi < n and not gap[raw[hi]]:
+            ahead = np.flatnonzero(gap[raw[hi : hi + 4096]])
             hi = hi + int(ahead[0]) if len(ahead) else min(hi + 4096, n)
         yield lo, hi
         lo = hi
 
 
-def word_spans(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, starts: np.ndarray, gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; ``starts`` are the texts' first bytes."""
-    inside = ~_IS_SPACE[raw]
+    inside = ~gap[raw]
     cut = np.zeros(len(raw) + 1, dtype=bool)
     cut[starts] = True
     before = np.empty_like(inside)
@@ -104,19 +106,26 @@ def word_fingerprints(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray,
     ``lower`` treats A-Z as a-z.
     """
     raw, at = text_bytes(texts)
-    values = _LOWER_VALUES if lower else _BYTE_VALUES
-    prints, firsts = [], []
-    for lo, hi in _piece_ends(raw, at):
+    prints, firsts, _ = _fingerprints(raw, at, _LOWER_VALUES if lower else _BYTE_VALUES, _IS_SPACE)
+    return prints, np.searchsorted(firsts, at)
+
+
+def blank_separated(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint, first byte and end of every run of bytes other than the blank."""
+    return _fingerprints(raw, at, _BYTE_VALUES, _IS_BLANK)
+
+
+def _fingerprints(raw: np.ndarray, at: np.ndarray, values: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for lo, hi in _piece_ends(raw, gap):
         piece = raw[lo:hi]
         inner = at[np.searchsorted(at, lo) : np.searchsorted(at, hi)] - lo
-        s, e = word_spans(piece, inner)
+        s, e = word_spans(piece, inner, gap)
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(values[piece] * powers(_BASE_INVERSE, len(piece)), out=sums[1:])
-        prints.append(mix((sums[e] - sums[s]) * powers(_BASE, len(piece))[s]))
-        firsts.append(s + lo)
-    if not prints:
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    return np.concatenate(prints), np.searchsorted(np.concatenate(firsts), at)
+        found.append((mix((sums[e] - sums[s]) * powers(_BASE, len(piece))[s]), s + lo, e + lo))
+    prints, firsts, ends = map(np.concatenate, zip(*found, strict=True))
+    return prints, firsts, ends
 
 
 def window_fingerprints(words: np.ndarray, size: int) -> np.ndarray:

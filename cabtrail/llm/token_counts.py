@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +125,12 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, chunks)) for chunks in split]
 
 
+@lru_cache(maxsize=1)
+def _counter(tokenizer_json: str) -> TokenCounter:
+    """The worker's counter; its remembered chunks serve later tasks too."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count the tokens of every whole text, without begin, end or added special tokens.
 
@@ -134,9 +141,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048, id_col
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = None
+        counter = _counter(tokenizer_json)
         for batch in batches:
-            counter = counter or TokenCounter(tokenizer_json)
             texts = batch.column(1).fill_null("").cast(pa.binary())
             sizes, counts = [], []
             for lo, hi in parts_by_size(texts):
