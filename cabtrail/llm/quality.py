@@ -9,6 +9,7 @@ amount estimated from how much sites differ.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -120,13 +121,21 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Classifier:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, label: str, most: int = FITTED_ON, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
-    """Fit on at most ``most`` labelled documents, chosen by a hash of their ids."""
+    """Fit on at most ``most`` labelled documents, chosen by a hash of their ids.
+
+    One task fits them; only the classifier comes back.
+    """
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(most)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    table = texts.join(F.broadcast(chosen), "id").select("text", "label").toArrow()  # at most ``most`` rows
-    text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-    return fit(text.chunk(0) if isinstance(text, pa.ChunkedArray) else text, table["label"].to_numpy().astype(np.int64))
+
+    def run(table: pa.Table) -> pa.Table:
+        text = table["text"].combine_chunks()
+        text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
+        return pa.table({"fitted": [pickle.dumps(fit(text, table["label"].to_numpy().astype(np.int64)))]})
+
+    fitted = texts.join(F.broadcast(chosen), "id").select("text", "label").groupBy().applyInArrow(run, "fitted binary").collect()
+    return pickle.loads(fitted[0].fitted) if fitted else fit(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def _shrunk(mean_above: Column, total: str, n: str, own: Column, strength: float) -> Column:
