@@ -186,9 +186,12 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_rule: int) -> tuple[np.n
         slot[own[::-1]] = np.arange(len(chosen))[::-1]
         at = slot[bins]
         weight = np.where((at >= 0) & (chosen[at] == pairs) & joined, places[at], 0)
-        # Where two chosen pairs overlap, the more frequent one is replaced, or the left one.
-        ahead, behind = np.append(weight[1:], 0), np.insert(weight[:-1], 0, 0)
-        hit = np.flatnonzero((weight > 0) & (weight >= ahead) & (weight > behind))
+        # Where chosen pairs overlap, the more frequent one is replaced; among equally
+        # frequent ones in a row, every second from the left.
+        place = np.arange(len(weight))
+        row = np.maximum.accumulate(np.where(np.diff(weight, prepend=-1) != 0, place, 0))
+        weight[(place - row) % 2 == 1] = 0
+        hit = np.flatnonzero((weight > 0) & (weight >= np.append(weight[1:], 0)) & (weight >= np.insert(weight[:-1], 0, 0)))
         new = first_rule + sum(map(len, rules)) + np.arange(len(chosen))
         both = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules.append(both)
