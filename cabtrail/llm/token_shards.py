@@ -34,10 +34,16 @@ from cabtrail.llm.token_counts import read_tokenizer
 from cabtrail.session import work_dir
 from cabtrail.sources.tables import read_table
 
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 800_000
 SLOT_BITS = 22
+
+# The library's results take about a kilobyte a string until their ids are taken.
+STRINGS_AT_ONCE = 2000
 END_ID = 0
 
+# Text of one shard.
+SHARD_BYTES = 3 << 20
+
 # A pair is worth a rule from this many places on; a round makes this many rules at most.
 LEAST_PLACES = 64
 RULES_A_ROUND = 1024
@@ -85,11 +91,13 @@ class CorpusEncoder:
     def add(self, strings: list[str]) -> int:
         """Encodes strings and keeps their ids; returns the number of the first."""
         first = len(self.starts) - 1
-        found = [e.ids for e in self.library.encode_batch_fast(strings, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, flat])
+        sizes, ids = [], [self.ids]
+        for lo in range(0, len(strings), STRINGS_AT_ONCE):
+            found = [e.ids for e in self.library.encode_batch_fast(strings[lo : lo + STRINGS_AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+        self.ids = np.concatenate(ids)
         return first
 
     def places(self, prints: np.ndarray) -> Iterator[np.ndarray]:
@@ -248,7 +256,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, id_col: str =
 
         encoder, shard = _encoder(tokenizer_json), 0
         for batch in batches:
-            for lo, hi in parts_by_size(batch.column(1)):
+            for lo, hi in parts_by_size(batch.column(1), SHARD_BYTES):
                 part = batch.slice(lo, hi - lo)
                 ids, bounds = encoder.encode(part.column(1))
                 symbols, starts, rules, lengths = compress(ids, bounds, encoder.first_rule)
