@@ -18,10 +18,12 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # Decimal text with an optional exponent, accepted for floating-point columns.
 FLOAT_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+FLAG_COLUMN = "store_and_fwd_flag"
+
 
 def _trimmed(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col)
+    return F.trim(col, F.lit(" \t\n\x0b\f\r"))
 
 
 def to_timestamp_ntz(c: Column | str) -> Column:
@@ -60,6 +62,8 @@ def decode_flag(c: Column | str) -> Column:
 def typed(c: Column | str, type_name: str) -> Column:
     """Type raw text to ``type_name`` by the rules above.
 
+    The store-and-forward flag, given by its name, has a rule of its own.
+
     ``string`` keeps the text as given. Any other Spark type name falls back to
     ``try_cast`` of the trimmed text.
     """
@@ -72,7 +76,7 @@ def typed(c: Column | str, type_name: str) -> Column:
         return to_decimal(c, t)
     if t == "timestamp_ntz":
         return to_timestamp_ntz(c)
-    if t == "boolean":
+    if t == "boolean" and isinstance(c, str) and c == FLAG_COLUMN:
         return decode_flag(c)
     if t == "string":
         return F.col(c) if isinstance(c, str) else c
@@ -85,4 +89,4 @@ def typed(c: Column | str, type_name: str) -> Column:
 def fails_typing(c: Column | str, type_name: str) -> Column:
     """True where the text is present but typing turns it into NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.isNotNull() & typed(col, type_name).isNull()
+    return col.isNotNull() & typed(c, type_name).isNull()

@@ -10,6 +10,7 @@ task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,12 +199,11 @@ def passenger_count_profile(trips: DataFrame) -> DataFrame:
     return trip_counts(trips, ["taxi_type", "year", "passenger_count"])
 
 
-def top_distance_trips(trips: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` longest trips per fleet.
+def top_distance_trips(trips: DataFrame, k: int = 10, fleets: Sequence[str] = ("green", "yellow")) -> DataFrame:
+    """The ``k`` longest trips of each of ``fleets``.
 
-    ``row_number() <= k`` over a window becomes a ``WindowGroupLimit``: each task keeps
-    only its own top ``k`` per fleet before the shuffle, so the hot fleet never sends
-    all its rows to one task.
+    Each fleet is ordered and limited by itself, for which a task keeps no more than
+    ``k`` rows at a time. Only the rows that are left are numbered.
     """
     order = [
         F.col("trip_distance").desc(),
@@ -211,7 +211,9 @@ def top_distance_trips(trips: DataFrame, k: int = 10) -> DataFrame:
         F.col("pep_dropoff_datetime").asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
     ]
-    ranked = rank_within(trips.where(F.col("trip_distance").isNotNull()), ["taxi_type"], order, k)
+    measured = trips.where(F.col("trip_distance").isNotNull())
+    longest = [measured.where(F.col("taxi_type") == f).orderBy(*order).limit(k) for f in fleets]
+    ranked = rank_within(reduce(DataFrame.unionAll, longest), ["taxi_type"], order, k)
     return ranked.select(
         "taxi_type",
         "rank",

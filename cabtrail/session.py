@@ -41,14 +41,17 @@ def build_session(app_name: str = "cabtrail", master: str | None = None) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    neither is set, as in a local session, a fresh local folder is created and
-    registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh local folder. On a cluster that is an
+    error: each executor would write to its own disk, and others would miss the rows.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="cabtrail-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

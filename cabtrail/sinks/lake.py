@@ -14,10 +14,12 @@ Write distribution:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.feeds import LAKE_PARTITION_COLUMNS, conformed_names
@@ -28,6 +30,23 @@ def _lake_rows(trips: DataFrame) -> DataFrame:
     return trips.select(*conformed_names())
 
 
+@contextmanager
+def _many_writers(spark: SparkSession) -> Iterator[None]:
+    """Let small shuffles keep many partitions while a lake is written.
+
+    A lake has thousands of leaf files, and each takes its time to open and close
+    whatever its size, so few rows are no reason for few tasks. Large shuffles are cut by
+    size and do not change.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_lake(
     trips: DataFrame,
     root: str,
@@ -43,7 +62,8 @@ def write_lake(
         rows = rows.repartition(*[F.col(c) for c in cols])
     else:
         rows = rows.hint("rebalance", *cols)
-    rows.write.format(source_for(file_type)).mode(mode).partitionBy(*cols).save(root)
+    with _many_writers(trips.sparkSession):
+        rows.write.format(source_for(file_type)).mode(mode).partitionBy(*cols).save(root)
 
 
 def fleet_year_path(root: str, taxi_type: str, year: int) -> str:
@@ -53,19 +73,36 @@ def fleet_year_path(root: str, taxi_type: str, year: int) -> str:
 def replace_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, file_type: str = "parquet") -> None:
     """Replace the whole taxi_type=…/year=… subtree with ``trips`` (all of that fleet-year).
 
-    Spark's overwrite of the subtree swaps exactly that fleet-year; other fleets and
-    years are not touched. Rows outside the fleet-year are rejected, not written.
+    The new rows are written beside the lake first, in a folder that readers pass over,
+    and take the fleet-year's place only when they are complete. A load that fails
+    leaves the old rows as they were. What was replaced is kept under ``_replaced``, for
+    the lake's owner to remove. Other fleets and years are not touched. Rows outside the
+    fleet-year are rejected, not written.
     """
     rows = _lake_rows(trips).where((F.col("taxi_type") == taxi_type) & (F.col("year") == year))
     inner = [c for c in LAKE_PARTITION_COLUMNS if c not in ("taxi_type", "year")]
-    (
-        rows.drop("taxi_type", "year")
-        .hint("rebalance", *inner)
-        .write.format(source_for(file_type))
-        .mode("overwrite")
-        .partitionBy(*inner)
-        .save(fleet_year_path(root, taxi_type, year))
-    )
+    version = f"taxi_type={taxi_type}-year={year}-{uuid.uuid4().hex[:12]}"
+    staged = f"{root.rstrip('/')}/_staged/{version}"
+    with _many_writers(trips.sparkSession):
+        rows.drop("taxi_type", "year").hint("rebalance", *inner).write.format(source_for(file_type)).partitionBy(*inner).save(staged)
+    _swap(trips.sparkSession, staged, fleet_year_path(root, taxi_type, year), f"{root.rstrip('/')}/_replaced/{version}")
+
+
+def _swap(spark: SparkSession, new: str, place: str, old: str) -> None:
+    """Put the folder ``new`` in the place of another, which moves to ``old``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    new, place, old = path(new), path(place), path(old)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(place.getParent())
+    replaces = fs.exists(place)
+    if replaces:
+        fs.mkdirs(old.getParent())
+        if not fs.rename(place, old):
+            raise OSError(f"could not set {place} aside")
+    if not fs.rename(new, place):
+        if replaces:
+            fs.rename(old, place)
+        raise OSError(f"could not put {new} in the place of {place}")
 
 
 def write_both_formats(

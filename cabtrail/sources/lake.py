@@ -15,13 +15,20 @@ from cabtrail.feeds import LAKE_PARTITION_COLUMNS, conformed_ddl, conformed_name
 from cabtrail.sinks.files import source_for
 
 
+def lake_root(path: str) -> str:
+    """The lake that a folder belongs to: the path without its ``column=value`` levels."""
+    parts = path.rstrip("/").split("/")
+    while parts[-1].partition("=")[0] in LAKE_PARTITION_COLUMNS:
+        parts.pop()
+    return "/".join(parts)
+
+
 def read_lake(spark: SparkSession, root: str, file_type: str = "parquet") -> DataFrame:
     """All rows under ``root`` (a whole lake, or a sub-folder such as one fleet-year).
 
-    Partition columns that are not folder levels under ``root`` come back NULL, so
-    callers reading a sub-folder should add them back (see ``read_fleet_year``).
+    A sub-folder's rows carry the partition values that its own path names.
     """
-    df = spark.read.format(source_for(file_type)).schema(conformed_ddl()).option("basePath", root).load(root)
+    df = spark.read.format(source_for(file_type)).schema(conformed_ddl()).option("basePath", lake_root(root)).load(root)
     return df.select(*conformed_names())
 
 

@@ -26,6 +26,7 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ from cabtrail.sources.landing import read_header_line, read_landed_csv
 
 log = logging.getLogger(__name__)
 
+PUBLISHING_THREADS = 16
+
 
 def _hpath(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -113,31 +116,38 @@ class FileIngest:
         return f"{self.checkpoint_dir}/published/{batch_id:012d}"
 
     def _publish(self, staged: str, target_root: str, batch_id: int, tag: str) -> int:
-        """Move staged data files into ``target_root`` under batch-derived names."""
+        """Move staged data files into ``target_root`` under batch-derived names.
+
+        A batch has a file for each leaf folder; many are moved at a time, as a move is
+        little else than waiting for the file system.
+        """
         spark = self.spark
         fs, sroot = _fs(spark, staged)
         if not fs.exists(sroot):
             return 0
-        moved = 0
+        staged_files = []
         it = fs.listFiles(sroot, True)
         prefix = sroot.toUri().getPath().rstrip("/")
         while it.hasNext():
-            st = it.next()
-            p = st.getPath()
+            staged_files.append(it.next().getPath())
+
+        def move(p) -> int:
             name = p.getName()
             if name.startswith("_") or name.startswith("."):
-                continue
+                return 0
             rel_dir = posixpath.dirname(p.toUri().getPath())[len(prefix):].strip("/")
             ext = name[name.find(".") :] if "." in name else ""
             dest_dir = f"{target_root}/{rel_dir}" if rel_dir else target_root
             dest = _hpath(spark, f"{dest_dir}/part-b{batch_id:012d}-{tag}{ext}")
             if fs.exists(dest):
-                continue
+                return 0
             fs.mkdirs(_hpath(spark, dest_dir))
             if not fs.rename(p, dest):
                 raise OSError(f"could not publish {p} to {dest}")
-            moved += 1
-        return moved
+            return 1
+
+        with ThreadPoolExecutor(PUBLISHING_THREADS) as pool:
+            return sum(pool.map(move, staged_files))
 
     def process_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         spark = self.spark

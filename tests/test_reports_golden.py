@@ -1,8 +1,4 @@
-"""The three reports on hand-built frames, with exact rows.
-
-Small hand-built inputs with known answers; the comparison is exact, so extra rows or
-a wrong order fail.
-"""
+"""The three reports on hand-made trips, with answers worked out by hand."""
 
 from __future__ import annotations
 
@@ -10,78 +6,49 @@ import datetime as dt
 
 from cabtrail.operators import reports as R
 
-WEEKDAY_ROWS = """
-1,2019,5,2 2,2019,2,3 3,2019,5,4 2,2019,15,2 1,2019,20,1
-1,2019,21,1 1,2019,4,2 1,2019,5,3 1,2019,5,1 1,2019,3,2
-1,2019,6,3 4,2019,9,3 1,2020,5,4 1,2020,5,6 1,2020,4,6
-1,2020,3,5 1,2020,6,4 1,2020,10,4 4,2020,9,4 4,2018,12,6
-"""
-
-HOUR_ROWS = """
-1,2019,5,2 1,2019,4,2 2,2019,2,3 3,2019,5,4 2,2019,15,2
-1,2019,20,12 3,2019,21,6 3,2019,4,2 1,2020,5,3 2,2020,15,2
-1,2020,20,12 4,2020,23,12 1,2020,21,6 5,2020,4,2 1,2020,5,3
-1,2020,5,4 4,2020,11,12
-"""
-
-SPEED_ROWS = [
-    ("yellow", "2020-05-01T00:43:55", "2020-05-01T00:56:23", 2.0),
-    ("yellow", "2019-05-01T00:40:45", "2019-05-01T00:45:40", 4.0),
-    ("yellow", "2019-05-01T00:14:55", "2019-05-01T00:22:46", 6.0),
-    ("yellow", "2019-05-01T00:30:28", "2019-05-01T00:47:48", 10.0),
-    ("green", "2018-05-01T00:25:56", "2018-05-01T00:45:07", 2.0),
-    ("green", "2018-05-01T00:04:50", "2018-05-01T00:28:09", 6.0),
-    ("green", "2018-05-01T00:27:11", "2018-05-01T00:35:22", 8.0),
-    ("green", "2018-05-01T00:54:45", "2018-05-01T01:00:06", 8.0),
-    ("green", "2018-05-01T15:24:45", "2018-05-01T15:35:06", 8.0),
-]
-
-
-def _ints(text):
-    return [tuple(int(x) for x in t.split(",")) for t in text.split()]
-
-
-def test_quietest_weekday(spark):
-    df = spark.createDataFrame(_ints(WEEKDAY_ROWS), "passenger_count int, year int, week int, day int")
-    got = sorted(tuple(r) for r in R.quietest_weekday(df).collect())
-    assert got == [(2019, 3), (2020, 5)]
-
-
-def test_busiest_hours_in_order(spark):
-    df = spark.createDataFrame(_ints(HOUR_ROWS), "passenger_count int, year int, week int, hour int")
-    assert [r.hour for r in R.busiest_hours(df).collect()] == [2, 12, 3]
-
-
-def test_mean_speed_by_fleet(spark):
-    rows = [(t, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b), d) for t, a, b, d in SPEED_ROWS]
-    df = spark.createDataFrame(
-        rows, "taxi_type string, pep_pickup_datetime timestamp_ntz, pep_dropoff_datetime timestamp_ntz, trip_distance double"
-    )
-    got = sorted(tuple(r) for r in R.mean_speed_by_fleet(df).collect())
-    assert got == [("green", 43.29), ("yellow", 34.73)]
+TRIP = "taxi_type string, pep_pickup_datetime timestamp_ntz, pep_dropoff_datetime timestamp_ntz, trip_distance double"
+
+
+def test_quietest_weekday_keeps_ties_and_only_single_passengers(spark):
+    trips = [
+        # 2018 is not asked for.
+        (1, 2018, 7),
+        # 2019: Monday 2, Tuesday 1, Saturday 1; Sunday has no single-passenger trip.
+        (1, 2019, 1),
+        (1, 2019, 1),
+        (1, 2019, 2),
+        (1, 2019, 6),
+        (2, 2019, 7),
+        (None, 2019, 7),
+        # 2020: Wednesday 1, Thursday 2.
+        (1, 2020, 4),
+        (1, 2020, 3),
+        (1, 2020, 4),
+        (6, 2020, 3),
+    ]
+    df = spark.createDataFrame(trips, "passenger_count int, year int, day int")
+    assert sorted(map(tuple, R.quietest_weekday(df).collect())) == [(2019, 2), (2019, 6), (2020, 3)]
 
 
-def test_weekday_ties_are_kept_and_empty_weekdays_ignored(spark):
-    rows = [(1, 2019, 1), (1, 2019, 2), (1, 2019, 3), (1, 2019, 3), (2, 2019, 4), (1, 2018, 5)]
-    df = spark.createDataFrame(rows, "passenger_count int, year int, day int")
-    assert sorted(tuple(r) for r in R.quietest_weekday(df).collect()) == [(2019, 1), (2019, 2)]
+def test_busiest_hours_come_in_order_and_the_smaller_hour_wins_a_tie(spark):
+    hours = [(18,)] * 4 + [(0,)] * 3 + [(23,)] * 2 + [(8,)] * 2 + [(12,)]
+    df = spark.createDataFrame(hours, "hour int")
+    assert [r.hour for r in R.busiest_hours(df).collect()] == [18, 0, 8]
 
 
-def test_third_hour_tie_goes_to_smaller_hour(spark):
-    rows = [(h,) for h in [5, 5, 5, 9, 9, 7, 3]]
-    df = spark.createDataFrame(rows, "hour int")
-    assert [r.hour for r in R.busiest_hours(df).collect()] == [5, 9, 3]
+def test_mean_speed_is_the_mean_of_trip_speeds(spark):
+    start = dt.datetime(2018, 12, 31, 23, 50)
 
+    def trip(fleet, minutes, distance):
+        return fleet, start, start + dt.timedelta(minutes=minutes), distance
 
-def test_zero_duration_and_null_distance_are_left_out(spark):
-    t0 = dt.datetime(2019, 1, 1, 10, 0)
-    rows = [
-        ("green", t0, t0, 5.0),
-        ("green", t0, t0 + dt.timedelta(hours=1), None),
-        ("green", t0, t0 + dt.timedelta(hours=1), 10.0),
-        ("green", t0 + dt.timedelta(hours=1), t0, 2.0),
+    trips = [
+        trip("green", 30, 5.0),  # 10 an hour
+        trip("green", 60, 25.0),  # 25 an hour
+        trip("green", 0, 3.0),  # no time passed: no speed
+        trip("green", 15, None),
+        trip("yellow", 20, 4.0),  # 12 an hour
+        trip("yellow", 45, 10.0),  # 13.333 an hour
     ]
-    df = spark.createDataFrame(
-        rows, "taxi_type string, pep_pickup_datetime timestamp_ntz, pep_dropoff_datetime timestamp_ntz, trip_distance double"
-    )
-    assert R.mean_speed_by_fleet(df).first().average_velocity == 4.0
+    got = R.mean_speed_by_fleet(spark.createDataFrame(trips, TRIP)).collect()
+    assert sorted(map(tuple, got)) == [("green", 17.5), ("yellow", 12.67)]
