@@ -54,6 +54,9 @@ ORIGIN_COLUMNS: tuple[tuple[str, str], ...] = (
     ("source_month", "int"),
 )
 
+# True on a line of a file that has more or fewer fields than the file's header.
+WRONG_FIELD_COUNT = "wrong_field_count"
+
 # Directory levels of the trip lake, outermost first.
 LAKE_PARTITION_COLUMNS: tuple[str, ...] = ("taxi_type", "year", "month", "day", "hour")
 

@@ -27,6 +27,7 @@ from cabtrail.feeds import (
     CONFORMED_TIME_PREFIX,
     TIME_SUFFIXES,
     TRIP_COLUMNS,
+    WRONG_FIELD_COUNT,
     Feed,
 )
 from cabtrail.functions.calendar import calendar_columns
@@ -85,6 +86,11 @@ def type_lines(lines: DataFrame, feed: Feed, keep: Iterable[str] = ("source_file
     return renamed.select(*cols)
 
 
+def well_formed(lines: DataFrame) -> DataFrame:
+    """Lines with as many fields as their header, where the reader has compared them."""
+    return lines.where(~F.col(WRONG_FIELD_COUNT)) if WRONG_FIELD_COUNT in lines.columns else lines
+
+
 def keep_source_year(df: DataFrame) -> DataFrame:
     """Rows whose pickup year equals the year named by their file. NULL pickups drop."""
     return df.where(F.year("pep_pickup_datetime") == F.col("source_year"))
@@ -97,7 +103,7 @@ def add_calendar(df: DataFrame) -> DataFrame:
 def conform(lines: DataFrame, feed: Feed, keep: Iterable[str] = ("source_file",)) -> DataFrame:
     """Tagged window lines → conformed trips (plus ``keep`` columns first)."""
     keep = list(keep)
-    out = type_lines(lines, feed, keep).transform(keep_source_year).transform(add_calendar)
+    out = type_lines(well_formed(lines), feed, keep).transform(keep_source_year).transform(add_calendar)
     return out.select(*[k for k in keep if k in out.columns], *[n for n, _ in CONFORMED_COLUMNS])
 
 
@@ -123,6 +129,16 @@ def union_fleets(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+def standard_steps(feed: Feed) -> list[Callable[[DataFrame], DataFrame]]:
+    """The steps a load applies unless told otherwise: tagged lines to conformed trips."""
+    return [lambda lines: conform(lines, feed, keep=())]
+
+
+def possible_trips(trips: DataFrame) -> DataFrame:
+    """Trips that end after they begin and cover some distance; NULL in either drops them."""
+    return trips.where((F.col("pep_dropoff_datetime") > F.col("pep_pickup_datetime")) & (F.col("trip_distance") > 0))
+
+
 def chain(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply DataFrame → DataFrame steps in order (a pluggable transformer chain)."""
     steps = list(steps)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrail.feeds import Feed
+from cabtrail.feeds import WRONG_FIELD_COUNT, Feed
 from cabtrail.functions.casts import decode_flag, fails_typing
 from cabtrail.operators.conform import type_lines
 from cabtrail.sources.tables import raw_field_columns
@@ -27,22 +27,32 @@ def _wrong_year() -> F.Column:
     return F.col("pep_pickup_datetime").isNotNull() & (F.year("pep_pickup_datetime") != F.col("source_year"))
 
 
+def _with_field_check(lines: DataFrame) -> DataFrame:
+    """Lines with ``wrong_field_count``: false where the reader has not compared fields."""
+    return lines if WRONG_FIELD_COUNT in lines.columns else lines.withColumn(WRONG_FIELD_COUNT, F.lit(False))
+
+
 def rejected_lines(window_lines: DataFrame, feed: Feed) -> DataFrame:
-    """Window lines that the pickup-year check drops, with the reason.
+    """Window lines that conforming drops, with the reason.
 
     ``window_lines`` are tagged lines of one feed (see ``conform.window_lines``). The
-    reason is 'unparseable_pickup' when the pickup does not type, else 'wrong_year'.
+    reason is the first that holds: 'wrong_field_count' for more or fewer fields than the
+    header, 'unparseable_pickup' when the pickup does not type, 'wrong_year'.
     """
     raw_pickup = feed.raw_time_column("pickup_datetime")
-    typed = type_lines(window_lines.withColumn("raw_pickup", F.col(raw_pickup)), feed, keep=("source_file", "raw_pickup"))
-    rejected = typed.where(_unparseable() | _wrong_year())
+    lines = _with_field_check(window_lines).withColumn("raw_pickup", F.col(raw_pickup))
+    typed = type_lines(lines, feed, keep=("source_file", "raw_pickup", WRONG_FIELD_COUNT))
+    rejected = typed.where(F.col(WRONG_FIELD_COUNT) | _unparseable() | _wrong_year())
     return rejected.select(
         "taxi_type",
         "source_file",
         "source_year",
         "raw_pickup",
         F.year("pep_pickup_datetime").cast("int").alias("pickup_year"),
-        F.when(_unparseable(), F.lit("unparseable_pickup")).otherwise(F.lit("wrong_year")).alias("reason"),
+        F.when(F.col(WRONG_FIELD_COUNT), F.lit("wrong_field_count"))
+        .when(_unparseable(), F.lit("unparseable_pickup"))
+        .otherwise(F.lit("wrong_year"))
+        .alias("reason"),
     )
 
 
@@ -102,14 +112,16 @@ def file_quality(window_lines: DataFrame, feed: Feed) -> DataFrame:
 
 def file_outcomes(window_lines: DataFrame, feed: Feed) -> DataFrame:
     """Per window file: lines, kept, unparseable_pickup and wrong_year, in one pass
-    with map-side combining (no whole-line shuffle)."""
-    typed = type_lines(window_lines, feed)
-    kept = F.col("pep_pickup_datetime").isNotNull() & (F.year("pep_pickup_datetime") == F.col("source_year"))
+    with map-side combining (no whole-line shuffle). A line with a wrong number of fields
+    counts in ``lines`` only."""
+    typed = type_lines(_with_field_check(window_lines), feed, keep=("source_file", WRONG_FIELD_COUNT))
+    whole = ~F.col(WRONG_FIELD_COUNT)
+    kept = whole & F.col("pep_pickup_datetime").isNotNull() & (F.year("pep_pickup_datetime") == F.col("source_year"))
     return typed.groupBy("taxi_type", "source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(kept, 1)).alias("kept"),
-        F.count(F.when(_unparseable(), 1)).alias("unparseable_pickup"),
-        F.count(F.when(_wrong_year(), 1)).alias("wrong_year"),
+        F.count(F.when(whole & _unparseable(), 1)).alias("unparseable_pickup"),
+        F.count(F.when(whole & _wrong_year(), 1)).alias("wrong_year"),
     )
 
 

@@ -142,6 +142,16 @@ def monthly_trip_counts(trips: DataFrame) -> DataFrame:
     return trip_counts(trips, ["taxi_type", "year", "month"])
 
 
+def revenue_by_month(trips: DataFrame) -> DataFrame:
+    """What passengers paid per fleet and pickup month; refunds are counted and lower the sums."""
+    amounts = ("fare_amount", "tip_amount", "tolls_amount", "total_amount")
+    return trips.groupBy("taxi_type", "year", "month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.sum(a).alias(a) for a in amounts],
+        F.count(F.when(F.col("total_amount") < 0, 1)).alias("refunds"),
+    )
+
+
 def daily_trip_counts(trips: DataFrame) -> DataFrame:
     return trip_counts(trips, ["taxi_type", F.to_date("pep_pickup_datetime").alias("pickup_date")])
 

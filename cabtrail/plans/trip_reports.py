@@ -240,11 +240,11 @@ FROM t WHERE year * 12 + month <> source_year * 12 + source_month
 GROUP BY taxi_type, source_file, year, month, source_year, source_month"""
 
 
-def lake_leaf_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per (taxi_type, year, month, day, hour): the leaf folders of a five-level lake."""
-    return R.leaf_counts(_trips(spark, tables_dir), ["taxi_type", "year", "month", "day", "hour"])
+def revenue_by_fleet_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.revenue_by_month(_trips(spark, tables_dir))
 
 
-LAKE_PARTITION_INVENTORY_SQL = TRIPS_CTE + (
-    "SELECT taxi_type, year, month, day, hour, count(*) AS trips FROM t GROUP BY ALL"
-)
+REVENUE_BY_FLEET_MONTH_SQL = TRIPS_CTE + """
+SELECT taxi_type, year, month, count(*) AS trips, sum(fare_amount) AS fare_amount, sum(tip_amount) AS tip_amount,
+  sum(tolls_amount) AS tolls_amount, sum(total_amount) AS total_amount, count(*) FILTER (total_amount < 0) AS refunds
+FROM t GROUP BY ALL"""

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtrail.operators.spec import SpecColumn, apply_spec
+
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Format names the readers and writers accept, and the Spark source each maps to.
@@ -54,12 +56,18 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_by_format(
-    spark: SparkSession, path: str, file_type: str = "parquet", schema: str | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    file_type: str = "parquet",
+    schema: str | None = None,
+    spec: Sequence[SpecColumn] | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read a file or folder by format name.
 
     CSV defaults to a header line and every column as text. A missing path raises
-    ``FileNotFoundError`` naming the path.
+    ``FileNotFoundError`` naming the path. With a ``spec``, only its columns are read,
+    computed, typed and renamed; a column that the data lacks raises ``ValueError``.
     """
     source = source_for(file_type)
     if not _path_exists(spark, path):
@@ -70,7 +78,8 @@ def read_by_format(
     reader = reader.options(**options)
     if schema:
         reader = reader.schema(schema)
-    return reader.load(path)
+    df = reader.load(path)
+    return apply_spec(df, spec) if spec else df
 
 
 def write_by_format(
@@ -80,6 +89,7 @@ def write_by_format(
     mode: str = "append",
     partition_by: Sequence[str] = (),
     files: int | str | Sequence[str] | None = None,
+    spec: Sequence[SpecColumn] | None = None,
     **options: str,
 ) -> None:
     """Write a frame by format name.
@@ -87,9 +97,12 @@ def write_by_format(
     ``files`` controls output files: an int sets the number of write tasks; a column
     name (or names) hash-partitions on it so each value is written by one task. By
     default, with partition columns, rows are rebalanced on those columns, so each
-    folder is written by few tasks while adaptive execution splits oversized ones.
+    folder is written by few tasks while adaptive execution splits oversized ones. A
+    ``spec`` is applied first, as on reading.
     """
     source = source_for(file_type)
+    if spec:
+        df = apply_spec(df, spec)
     if isinstance(files, int):
         df = df.repartition(files)
     elif isinstance(files, str):

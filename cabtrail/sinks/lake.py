@@ -66,10 +66,6 @@ def write_lake(
         rows.write.format(source_for(file_type)).mode(mode).partitionBy(*cols).save(root)
 
 
-def fleet_year_path(root: str, taxi_type: str, year: int) -> str:
-    return f"{root.rstrip('/')}/taxi_type={taxi_type}/year={year}"
-
-
 def replace_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, file_type: str = "parquet") -> None:
     """Replace the whole taxi_type=…/year=… subtree with ``trips`` (all of that fleet-year).
 
@@ -81,11 +77,18 @@ def replace_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, f
     """
     rows = _lake_rows(trips).where((F.col("taxi_type") == taxi_type) & (F.col("year") == year))
     inner = [c for c in LAKE_PARTITION_COLUMNS if c not in ("taxi_type", "year")]
-    version = f"taxi_type={taxi_type}-year={year}-{uuid.uuid4().hex[:12]}"
-    staged = f"{root.rstrip('/')}/_staged/{version}"
+    rows = rows.drop("taxi_type", "year").hint("rebalance", *inner)
     with _many_writers(trips.sparkSession):
-        rows.drop("taxi_type", "year").hint("rebalance", *inner).write.format(source_for(file_type)).partitionBy(*inner).save(staged)
-    _swap(trips.sparkSession, staged, fleet_year_path(root, taxi_type, year), f"{root.rstrip('/')}/_replaced/{version}")
+        replace_folder(rows, root, f"taxi_type={taxi_type}/year={year}", file_type, inner)
+
+
+def replace_folder(rows: DataFrame, root: str, folder: str, file_type: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` beside a table's ``folder``, then let them take its place."""
+    root = root.rstrip("/")
+    version = f"{folder.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
+    staged = f"{root}/_staged/{version}"
+    rows.write.format(source_for(file_type)).partitionBy(*partition_by).save(staged)
+    _swap(rows.sparkSession, staged, f"{root}/{folder}", f"{root}/_replaced/{version}")
 
 
 def _swap(spark: SparkSession, new: str, place: str, old: str) -> None:

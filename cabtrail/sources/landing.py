@@ -13,12 +13,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabtrail.feeds import WRONG_FIELD_COUNT
 from cabtrail.sinks.files import CSV_READ_OPTIONS
 
+_MALFORMED_LINE = "_malformed_line"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -73,18 +76,29 @@ def list_landing(spark: SparkSession, landing_dir: str, with_headers: bool = Tru
         "file_name",
         "landing_dir",
         "size_bytes",
-        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("modified_at"),
+        utc_time("modified_ms").alias("modified_at"),
         "header_line",
     )
 
 
+def utc_time(millis: Column | str) -> Column:
+    """Naive UTC time of milliseconds since 1970, whatever the session's time zone."""
+    seconds = (F.col(millis) if isinstance(millis, str) else millis).cast("decimal(18,0)") / 1000
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def header_delimiter(header: str) -> str:
+    """What separates the names of a header line: a comma, semicolon, tab or bar."""
+    return max(",;\t|", key=header.count)
+
+
 def column_order(headers: Iterable[str]) -> list[str]:
     """Union of header columns: the order of the last layout given, then columns only
     earlier layouts have, in their first order."""
     headers = list(headers)
     out: list[str] = []
     for h in reversed(headers):
-        for c in h.split(","):
+        for c in h.split(header_delimiter(h)):
             if c not in out:
                 out.append(c)
     return out
@@ -100,7 +114,9 @@ def read_landed_csv(
 
     ``files`` holds (file_name, header_line) pairs. The result has ``source_file`` and
     then ``columns`` (default: the union of all headers, newest layout first); a
-    column a file's header lacks is NULL on its lines. Empty fields are NULL.
+    column a file's header lacks is NULL on its lines. Empty fields are NULL. Each file
+    is split at its own header's delimiter. The last column, ``wrong_field_count``, is
+    true on lines with more or fewer fields than their header.
     """
     if not files:
         raise ValueError("no files to read")
@@ -116,18 +132,23 @@ def read_landed_csv(
     base = landing_dir.rstrip("/")
     frames = []
     for header, names in ordered:
-        schema = StructType([StructField(c, StringType(), True) for c in header.split(",")])
+        delimiter = header_delimiter(header)
+        present = header.split(delimiter)
+        schema = StructType([StructField(c, StringType(), True) for c in [*present, _MALFORMED_LINE]])
         df = (
             spark.read.options(**CSV_READ_OPTIONS)
             .option("enforceSchema", "false")
+            .option("sep", delimiter)
+            .option("columnNameOfCorruptRecord", _MALFORMED_LINE)
+            .option("columnPruning", "false")  # Fields can only be counted where all are parsed.
             .schema(schema)
             .csv([f"{base}/{n}" for n in sorted(names)])
         )
-        present = set(header.split(","))
         frames.append(
             df.select(
                 F.col("_metadata.file_name").alias("source_file"),
                 *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in cols],
+                F.col(_MALFORMED_LINE).isNotNull().alias(WRONG_FIELD_COUNT),
             )
         )
     out = frames[0]

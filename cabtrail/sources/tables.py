@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtrail.feeds import WRONG_FIELD_COUNT
+
 # Raw line table of each fleet, by taxi_type.
 RAW_TRIP_TABLES = {"green": "green_trips_raw", "yellow": "yellow_trips_raw"}
 
@@ -31,5 +33,5 @@ def raw_trip_lines(spark: SparkSession, tables_dir: str, taxi_type: str) -> Data
 
 def raw_field_columns(lines: DataFrame) -> list[str]:
     """The text fields of a raw line frame: every column but its provenance tags."""
-    tags = {"source_file", "taxi_type", "source_year", "source_month"}
+    tags = {"source_file", "taxi_type", "source_year", "source_month", WRONG_FIELD_COUNT}
     return [c for c in lines.columns if c not in tags]

@@ -4,7 +4,9 @@ A Structured Streaming query watches the landing folder with the ``binaryFile``
 source, selecting only path and modification time, so file contents are never read
 by the stream itself. Files are taken oldest first, ``max_files`` per micro-batch, and
 the source records every file it handed out in the query's checkpoint: a file is
-processed once by name, across stops and restarts, even if it is later replaced.
+processed once by name, across stops and restarts, even if it is later replaced. A
+feed's file outside the retention window is noted under the checkpoint; a later run
+whose window covers it loads it before anything else.
 
 Each micro-batch (``foreachBatch``) reads its window files with their own headers,
 conforms the lines, and writes them so that a batch retried after a failure neither
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -38,7 +41,7 @@ from cabtrail.operators.conform import conform, tag_source
 from cabtrail.operators.quality import file_outcomes
 from cabtrail.operators.retention import DEFAULT_ANCHOR, DEFAULT_MONTHS, window_file_names
 from cabtrail.sinks.files import source_for
-from cabtrail.sources.landing import read_header_line, read_landed_csv
+from cabtrail.sources.landing import read_header_line, read_landed_csv, utc_time
 
 log = logging.getLogger(__name__)
 
@@ -112,10 +115,15 @@ class FileIngest:
                 return f
         return None
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.checkpoint_dir}/published/{batch_id:012d}"
+    def _note(self, folder: str, name: str) -> None:
+        fs, path = _fs(self.spark, f"{self.checkpoint_dir}/{folder}/{name}")
+        fs.create(path, True).close()
 
-    def _publish(self, staged: str, target_root: str, batch_id: int, tag: str) -> int:
+    def _noted(self, folder: str) -> set[str]:
+        fs, path = _fs(self.spark, f"{self.checkpoint_dir}/{folder}")
+        return {s.getPath().getName() for s in fs.listStatus(path)} if fs.exists(path) else set()
+
+    def _publish(self, staged: str, target_root: str, batch: str, tag: str) -> int:
         """Move staged data files into ``target_root`` under batch-derived names.
 
         A batch has a file for each leaf folder; many are moved at a time, as a move is
@@ -138,7 +146,7 @@ class FileIngest:
             rel_dir = posixpath.dirname(p.toUri().getPath())[len(prefix):].strip("/")
             ext = name[name.find(".") :] if "." in name else ""
             dest_dir = f"{target_root}/{rel_dir}" if rel_dir else target_root
-            dest = _hpath(spark, f"{dest_dir}/part-b{batch_id:012d}-{tag}{ext}")
+            dest = _hpath(spark, f"{dest_dir}/part-{batch}-{tag}{ext}")
             if fs.exists(dest):
                 return 0
             fs.mkdirs(_hpath(spark, dest_dir))
@@ -150,22 +158,39 @@ class FileIngest:
             return sum(pool.map(move, staged_files))
 
     def process_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        mfs, marker = _fs(spark, self._marker(batch_id))
-        if mfs.exists(marker):
-            log.info("batch %d already published", batch_id)
-            return
         # At most max_files rows: the stream hands out that many files per batch.
-        rows = arrivals.select("path", "modificationTime").collect()
-        attempt = f"{self.checkpoint_dir}/staging/batch={batch_id}/{uuid.uuid4().hex}"
-        by_feed: dict[str, list] = {}
+        rows = arrivals.select("path", F.unix_millis("modificationTime").alias("millis")).collect()
+        files = []
         for r in rows:
             name = posixpath.basename(r.path)
-            feed = self._feed_of(name)
-            if feed is None:
-                log.info("skipping %s: not a window file of a configured feed", name)
-                continue
-            by_feed.setdefault(feed.feed_name, []).append((name, r.path, r.modificationTime))
+            if self._feed_of(name):
+                files.append((name, r.path, r.millis))
+            elif any(re.match(f.file_pattern(), name) for f in self.feeds):
+                log.info("leaving %s for a run whose window covers it", name)
+                self._note("left_out", name)
+            else:
+                log.info("skipping %s: not a file of a configured feed", name)
+        self._ingest(files, f"b{batch_id:012d}")
+
+    def load_left_out(self) -> None:
+        """Load files that earlier runs left out and this run's window covers."""
+        for name in sorted(self._noted("left_out")):
+            if self._feed_of(name):
+                path = f"{self.landing_dir}/{name}"
+                fs, p = _fs(self.spark, path)
+                self._ingest([(name, path, fs.getFileStatus(p).getModificationTime())], f"f-{name.split('.')[0]}")
+
+    def _ingest(self, files: list[tuple[str, str, int]], batch: str) -> None:
+        """Publish files, given as name, path and landing time, under the name of a batch."""
+        spark = self.spark
+        fs, marker = _fs(spark, f"{self.checkpoint_dir}/published/{batch}")
+        if fs.exists(marker):
+            log.info("batch %s already published", batch)
+            return
+        attempt = f"{self.checkpoint_dir}/staging/{batch}/{uuid.uuid4().hex}"
+        by_feed: dict[str, list] = {}
+        for file in files:
+            by_feed.setdefault(self._feed_of(file[0]).feed_name, []).append(file)
         for feed_name, files in sorted(by_feed.items()):
             feed = next(f for f in self.feeds if f.feed_name == feed_name)
             pairs = [(n, read_header_line(spark, p)) for n, p, _ in files]
@@ -173,7 +198,8 @@ class FileIngest:
             if not pairs:
                 continue
             lines = tag_source(read_landed_csv(spark, self.landing_dir, pairs), feed)
-            lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+            if self.quality_root:  # The lines are read twice.
+                lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 trips = conform(lines, feed, keep=()).select(*conformed_names())
                 stage = f"{attempt}/{feed.taxi_type}/lake"
@@ -187,12 +213,12 @@ class FileIngest:
                 )
                 if self.quality_root:
                     landed = spark.createDataFrame(
-                        [(n, m) for n, _, m in files], "source_file string, landed_at timestamp"
+                        [(n, m) for n, _, m in files], "source_file string, millis bigint"
                     )
                     record = file_outcomes(lines, feed).join(landed, "source_file").select(
                         "taxi_type",
                         "source_file",
-                        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+                        utc_time("millis").alias("landed_at"),
                         "lines",
                         "kept",
                         "unparseable_pickup",
@@ -200,12 +226,12 @@ class FileIngest:
                     )
                     record.coalesce(1).write.mode("errorifexists").parquet(f"{attempt}/{feed.taxi_type}/quality")
             finally:
-                lines.unpersist()
-            self._publish(f"{attempt}/{feed.taxi_type}/lake", self.lake_root, batch_id, feed.taxi_type)
+                if self.quality_root:
+                    lines.unpersist()
+            self._publish(f"{attempt}/{feed.taxi_type}/lake", self.lake_root, batch, feed.taxi_type)
             if self.quality_root:
-                self._publish(f"{attempt}/{feed.taxi_type}/quality", self.quality_root, batch_id, feed.taxi_type)
-        out = mfs.create(marker, True)
-        out.close()
+                self._publish(f"{attempt}/{feed.taxi_type}/quality", self.quality_root, batch, feed.taxi_type)
+        self._note("published", batch)
         sfs, sp = _fs(spark, attempt)
         if sfs.exists(sp):
             sfs.delete(sp, True)
@@ -213,6 +239,7 @@ class FileIngest:
     # -- query -----------------------------------------------------------------------
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+        self.load_left_out()
         writer = (
             file_arrivals(self.spark, self.landing_dir, self.max_files)
             .writeStream.foreachBatch(self.process_batch)

@@ -5,8 +5,9 @@ a Parquet file stream with the conformed schema (partition folders are discovere
 files are picked up as the ingest publishes them). There is no watermark: late rows of
 earlier months update their groups, and the state stays small because it holds one
 entry per group (24 hours, or fleets × months), not per trip. The aggregate runs in
-complete mode and every micro-batch replaces the view's result table, so a restart
-from the checkpoint rewrites the same result instead of counting twice.
+complete mode and every micro-batch writes the whole result to a new folder, so a restart
+from the checkpoint repeats a result instead of counting twice. Readers take the newest
+folder that is complete, and never find the view empty or half written.
 """
 
 from __future__ import annotations
@@ -64,6 +65,10 @@ VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], D
 }
 
 
+# Results of a running view that stay readable: the newest and the one before it.
+KEPT_RESULTS = 2
+
+
 class LiveView:
     """A stateful aggregate over the ingest lake, published to ``result_root``."""
 
@@ -75,13 +80,27 @@ class LiveView:
         self.lake_root = lake_root
         self.checkpoint_dir = checkpoint_dir.rstrip("/")
         self.result_root = result_root.rstrip("/")
+        self._written: list[str] = []
+
+    def _folder(self, path: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         finish = VIEWS[self.view][1]
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(self.result_root)
+        version = f"{self.result_root}/result-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        finish(batch).coalesce(1).write.parquet(version)
+        self._written.append(version)
+        # A reader may still be at the last result; those before it, of this run, can go.
+        while len(self._written) > KEPT_RESULTS:
+            fs, old = self._folder(self._written.pop(0))
+            fs.delete(old, True)
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         build = VIEWS[self.view][0]
+        # The view may start before the first trips are published.
+        fs, lake = self._folder(self.lake_root)
+        fs.mkdirs(lake)
         writer = (
             build(lake_stream(self.spark, self.lake_root))
             .writeStream.outputMode("complete")
@@ -102,4 +121,10 @@ class LiveView:
             raise RuntimeError(f"live view {self.view} failed: {q.exception()}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.result_root)
+        """The newest complete result."""
+        fs, root = self._folder(self.result_root)
+        versions = sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []
+        for name in reversed(versions):
+            if fs.exists(self._folder(f"{self.result_root}/{name}/_SUCCESS")[1]):
+                return self.spark.read.parquet(f"{self.result_root}/{name}")
+        raise FileNotFoundError(f"live view {self.view} has no result yet in {self.result_root}")

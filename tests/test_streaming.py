@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from cabtrail.feeds import GREEN
@@ -85,8 +86,42 @@ def test_retried_batch_is_not_published_twice(spark, scratch):
     _land(landing, ["green_tripdata_2019-02.csv"])
     ingest = FileIngest(spark, [GREEN], landing, lake, ckpt, anchor="2019-03", months=3)
     arrivals = spark.createDataFrame(
-        [(f"file:{landing}/green_tripdata_2019-02.csv", 0)], "path string, modificationTime long"
+        [(f"file:{landing}/green_tripdata_2019-02.csv", dt.datetime(2020, 9, 13))], "path string, modificationTime timestamp"
     )
     ingest.process_batch(arrivals, 7)
     ingest.process_batch(arrivals, 7)
     assert read_lake(spark, lake).count() == 2
+
+
+def test_file_outside_the_window_is_loaded_once_the_window_covers_it(spark, scratch):
+    landing, lake, ckpt = (os.path.join(scratch, x) for x in ("landing", "lake", "ckpt"))
+    _land(landing, ["green_tripdata_2019-01.csv", "green_tripdata_2019-02.csv"])
+    counts = []
+    for anchor in ("2019-01", "2019-01", "2019-02", "2019-02"):
+        FileIngest(spark, [GREEN], landing, lake, ckpt, anchor=anchor, months=3).run_available()
+        counts.append(read_lake(spark, lake).count())
+    assert counts == [1, 1, 3, 3]
+
+
+def test_view_starts_before_the_lake_exists(spark, scratch):
+    lake = os.path.join(scratch, "lake")
+    view = LiveView(spark, "hourly_counts", lake, os.path.join(scratch, "view-ckpt"), os.path.join(scratch, "view"))
+    view.run_available()
+    _land(os.path.join(scratch, "landing"), ["green_tripdata_2019-02.csv"])
+    FileIngest(spark, [GREEN], os.path.join(scratch, "landing"), lake, os.path.join(scratch, "ckpt"), anchor="2019-03", months=3).run_available()
+    view.run_available()
+    assert [tuple(r) for r in view.read().collect()] == [(11, 2)]
+
+
+def test_landing_time_does_not_depend_on_the_time_zone(spark, scratch):
+    quality = os.path.join(scratch, "quality")
+    _land(os.path.join(scratch, "landing"), ["green_tripdata_2019-02.csv"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        FileIngest(spark, [GREEN], os.path.join(scratch, "landing"), os.path.join(scratch, "lake"), os.path.join(scratch, "ckpt"),
+                   anchor="2019-03", months=3, quality_root=quality).run_available()
+        landed = [r.landed_at for r in spark.read.parquet(quality).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert landed == [dt.datetime(2020, 9, 13, 12, 28, 20)]
