@@ -38,9 +38,16 @@ def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, whole, at most twice."""
-    mix = mixing.mix_sources(docs, [3, 1, 2], 1.5, 2, whole_documents=True).where("passes > 0").select("doc_id", "passes")
-    return docs.join(mix, "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes")))).select(docs.columns)
+    """Documents as often as the mix takes them, whole, at most twice.
+
+    Rows are told apart by id, text and source, so ids may be null or repeated; rows equal
+    in all three are taken equally often.
+    """
+    key = F.struct("doc_id", F.xxhash64("text", "source")).alias("key")
+    mix = mixing.mix_sources(docs.select(key, "text", "source"), [3, 1, 2], 1.5, 2, whole_documents=True, id_col="key")
+    passes = mix.groupBy("key").agg(F.round(F.avg("passes")).cast("int").alias("passes")).where("passes > 0")
+    rows = docs.select(key, F.struct("*").alias("row")).join(passes, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "passes"))).select("row.*")
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
