@@ -20,12 +20,14 @@ document, or a part of them, expand without the rest of the shard.
 from __future__ import annotations
 
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ SLOT_BITS = 22
 
 # The library's results take about a kilobyte a string until their ids are taken.
 STRINGS_AT_ONCE = 2000
+CHUNKS_AT_ONCE = 50_000
 END_ID = 0
 
 # Text of one shard.
@@ -50,6 +53,13 @@ RULES_A_ROUND = 1024
 MOST_ROUNDS = 4
 PAIR_BITS = 20
 
+# How byte-level vocabularies split a text, and the character by which they spell each
+# byte: its own where it is visible, else one of those from 256 on.
+PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+# Line ends stay as they are: they part the pieces.
+_SPELLED = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN and b != 10 else b) for b in range(256))
+
 SHARD_TYPE = pa.schema(
     [
         ("part", pa.int32()),
@@ -82,6 +92,9 @@ class CorpusEncoder:
 
         self.library = Tokenizer.from_str(tokenizer_json)
         self.first_rule = self.library.get_vocab_size(with_added_tokens=True)
+        self.model = self.library.model
+        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.apart = regex.compile("|".join(map(regex.escape, ["\n", *special])))
         # Entry 0 is the end id. Each entry has a fingerprint, and ids from its start on.
         self.prints = np.zeros(1, np.uint64)
         self.odd = np.zeros(1, bool)
@@ -100,6 +113,22 @@ class CorpusEncoder:
         self.ids = np.concatenate(ids)
         return first
 
+    def add_chunks(self, chunks: list[str]) -> None:
+        """As ``add``, with a blank before each chunk, for chunks without white space at
+        their ends, line ends or special strings. They are split as the library does, and
+        its model is asked once for each distinct piece."""
+        pieces = PIECE.findall("".join([f" {c}\n" for c in chunks]))
+        number = {p: i for i, p in enumerate(dict.fromkeys(["\n", *pieces]))}
+        spelled = charmap_decode("\n".join(list(number)[1:]).encode(), "strict", _SPELLED)[0].split("\n")
+        found = [[], *([t.id for t in self.model.tokenize(s)] for s in spelled)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        piece = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
+        lengths = sizes[piece]
+        stop = np.cumsum(lengths)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        self.ids = np.concatenate([self.ids, ids[np.repeat((np.cumsum(sizes) - sizes)[piece] - stop + lengths, lengths) + np.arange(lengths.sum())]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + stop[piece == 0]])
+
     def places(self, prints: np.ndarray) -> Iterator[np.ndarray]:
         """The two slots in which a chunk's number may be."""
         for shift in (64 - SLOT_BITS, 64 - 2 * SLOT_BITS):
@@ -116,10 +145,16 @@ class CorpusEncoder:
             new, at, back = np.unique(prints[missing], return_index=True, return_inverse=True)
             data = raw.tobytes()
             chunks = [data[a:b].decode() for a, b in zip(firsts[missing[at]].tolist(), ends[missing[at]].tolist(), strict=True)]
-            first = self.add([" " + c for c in chunks])
-            self.prints = np.concatenate([self.prints, new])
-            self.odd = np.concatenate([self.odd, [c[0].isspace() or c[-1].isspace() for c in chunks]])
-            found[missing] = first + back
+            odd = np.array([c[0].isspace() or c[-1].isspace() for c in chunks])
+            alone = odd | np.array([self.apart.search(c) is not None for c in chunks])
+            order = np.argsort(alone, kind="stable")
+            together, first = len(chunks) - int(alone.sum()), len(self.starts) - 1
+            for lo in range(0, together, CHUNKS_AT_ONCE):
+                self.add_chunks([chunks[i] for i in order[lo : min(lo + CHUNKS_AT_ONCE, together)]])
+            self.add([" " + chunks[i] for i in order[together:]])
+            self.prints = np.concatenate([self.prints, new[order]])
+            self.odd = np.concatenate([self.odd, odd[order]])
+            found[missing] = first + np.argsort(order)[back]
         return found
 
     def remember(self, before: int, after: int) -> None:
