@@ -118,6 +118,7 @@ class Trie:
         self.members, self.levels = np.array(order), []
         ordered = [sets[i] for i in order]
         lengths, sizes = np.array([len(s) for s in ordered]), sizes[self.members]
+        self.sizes = sizes
         ranges = [(0, len(order), 0, 0)]  # first and last set, depth reached, parent
         while ranges:
             segments, rows, below = [], [], []
@@ -164,8 +165,10 @@ class Trie:
             needed = -(-percent * (n + least_size) // (100 + percent))
             alive = np.zeros(len(parent), bool)
             alive[active] = (now + np.minimum(rest, own - now) >= needed)[active]
+            # Sets of one leaf still differ in size, by the n-grams that only they have.
             for i in np.flatnonzero(alive & (leaf == 1)):
-                found += range(lo[i], hi[i])
+                enough = (100 + percent) * now[i] >= percent * (n + self.sizes[lo[i] : hi[i]])
+                found += (lo[i] + np.flatnonzero(enough)).tolist()
             alive &= leaf == 0
             overlap = now
         return found

@@ -32,6 +32,10 @@ def _texts() -> dict[int, str | None]:
     for i in range(60, 70):
         rows[i] = rows[i - 25]
     rows[70] = " ".join(passage + passage)
+    # One passage with endings of its own: the longest text is below 75 % with both others.
+    shared = [word() for _ in range(104)]
+    for i, more in ((71, 5), (72, 10), (73, 33)):
+        rows[i] = " ".join(shared + [f"{i}x{k}" for k in range(more)])
     return rows
 
 
