@@ -3,8 +3,9 @@
 Edit distance is costly to search for, Hamming distance is not. A random walk along a
 text (the CGK embedding) maps texts a few edits apart to sequences that differ in few
 places, so a few sampled places often agree. Windows of an item's size are walked and
-sampled repeatedly, often enough for a target recall; each agreement is then checked by
-exact edit distance.
+sampled repeatedly; each agreement is then checked by exact edit distance. Long items
+hold more edits and agree less often, so items of similar length form a class, and each
+class is sampled until it reaches the target recall by itself.
 
 A window can only be close enough if it shares a run of words with the item, since
 ``d`` edits cut an item of ``n`` words into at most ``d + 1`` untouched runs, the
@@ -32,32 +33,35 @@ ITEMS_AT_ONCE = 5000
 
 LONGEST_RUN = 5
 SAMPLED_PLACES = 3
-MOST_REPETITIONS = 64
 GRAM_BITS = 22
 
-_FOUND = "item long, edits int, first_word long, n_words int"
+# The longest item of a class has at most a quarter of an octave more words than the shortest.
+CLASSES_AN_OCTAVE = 4
+# Edited items on which a class measures its recall.
+TRIALS = 300
 
+# Walks taken side by side, over windows and repetitions.
+WALKS_AT_ONCE = 1 << 15
 
-class Walks:
-    """Seeded random walks: repetition r reads sampled places of a window's embedding."""
+_FOUND = "item long, edits int, first_word long, n_words int"
 
-    def __init__(self, longest: int, repetitions: int, seed: int = 11):
-        rng = np.random.default_rng(seed)
-        self.steps = 2 * longest
-        self.turns = rng.integers(0, 1 << 63, (repetitions, self.steps), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.places = np.sort(rng.random((repetitions, SAMPLED_PLACES)), axis=1)
 
-    def sample(self, r: int, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Fingerprint of the sampled places of each window's walk, and of its size."""
-        at, out = np.zeros(len(starts), np.int64), mix(sizes.astype(np.uint64))
-        wanted = (self.places[r][:, None] * 2 * sizes).astype(np.int64)
-        for step in range(int(wanted.max(initial=-1)) + 1):
-            symbol = np.where(at < sizes, words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
-            for place in wanted:
-                now = place == step
-                out[now] = mix(out[now] * np.uint64(31) + symbol[now])
-            at += ((symbol * self.turns[r, step]) >> np.uint64(63)).astype(np.int64)
-        return out
+def walk_samples(repetitions: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Fingerprints of the sampled places of each window's walk, and of its size: a row for
+    each repetition, whose number alone decides the turns and the places."""
+    number = (repetitions.astype(np.uint64)[:, None] + np.uint64(1)) << np.uint64(32)
+    places = (mix(number + np.arange(1, SAMPLED_PLACES + 1, dtype=np.uint64)) >> np.uint64(11)) / 2.0**53
+    wanted = (np.sort(places, axis=1).T[:, :, None] * 2 * sizes).astype(np.int64)
+    at = np.zeros((len(repetitions), len(starts)), np.int64)
+    out = np.repeat(mix(sizes.astype(np.uint64))[None], len(repetitions), axis=0)
+    for step in range(int(wanted.max(initial=-1)) + 1):
+        symbol = np.where(at < sizes, words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
+        for place in wanted:
+            now = place == step
+            out[now] = mix(out[now] * np.uint64(31) + symbol[now])
+        turns = mix(number + np.uint64(SAMPLED_PLACES + 1 + step)) | np.uint64(1)
+        at += ((symbol * turns) >> np.uint64(63)).astype(np.int64)
+    return out
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -99,34 +103,47 @@ class ItemIndex:
             present = np.zeros(1 << GRAM_BITS, bool)
             present[prints >> np.uint64(64 - GRAM_BITS)] = True
             self.grams[int(k)] = prints[order], item[order], offset[order], present
-        self.walks = Walks(int(self.sizes.max(initial=1)), MOST_REPETITIONS)
-        self.repetitions = self._repetitions(recall)
-        self.samples = []
-        for r in range(self.repetitions):
-            prints = self.walks.sample(r, words, self.starts, self.sizes)
-            order = np.argsort(prints, kind="stable")
-            self.samples.append((prints[order], order))
-
-    def _repetitions(self, recall: float) -> int:
-        """Repetitions until the recall is reached on items with as many edits as allowed."""
+        octave = np.floor(np.log2(self.sizes) * CLASSES_AN_OCTAVE)
+        self.classes = []
+        for c in np.unique(octave):
+            own = np.flatnonzero(octave == c)
+            self.classes.append((int(self.sizes[own].min()), int(self.sizes[own].max()), self._samples(own, recall)))
+
+    def _edited(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts that hold the chosen items with as many edits as allowed, and their bounds."""
         rng = np.random.default_rng(5)
-        chosen = rng.choice(len(self.ids), min(len(self.ids), 300), replace=False) if len(self.ids) else []
-        edited = []
+        texts = []
         for i in chosen:
             text = list(self.words[self.starts[i] : self.starts[i] + self.sizes[i]])
             for kind in rng.integers(0, 3, self.edits[i]):
                 at = int(rng.integers(0, len(text)))
                 text[at : at + (kind != 0)] = [] if kind == 1 else [rng.integers(1, 1 << 63, dtype=np.uint64)]
-            edited.append((text + [np.uint64(0)] * int(self.sizes[i]))[: self.sizes[i]])
-        if not edited:
-            return 1
-        flat, sizes = np.concatenate(edited).astype(np.uint64), self.sizes[chosen]
-        found = np.zeros(len(chosen), bool)
-        for r in range(MOST_REPETITIONS):
-            found |= self.walks.sample(r, flat, np.cumsum(sizes) - sizes, sizes) == self.walks.sample(r, self.words, self.starts[chosen], sizes)
-            if found.mean() >= recall:
-                return r + 1
-        return MOST_REPETITIONS
+            before, after = rng.integers(1, 1 << 63, (2, self.edits[i] + 1), dtype=np.uint64)
+            texts.append(np.concatenate([before, np.array(text, np.uint64), after]))
+        return np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+
+    def _samples(self, own: np.ndarray, recall: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Sorted samples of a class of items and the items they are of, for as many
+        repetitions as find the share ``recall`` of edited items."""
+        chosen = np.random.default_rng(7).choice(own, TRIALS)
+        words, bounds = self._edited(chosen)
+        starts, sizes = self.windows(words, bounds)
+        starts = np.clip(starts, 0, len(words) - 1)
+        trial = np.searchsorted(bounds, np.minimum(starts + sizes // 2, len(words) - 1), side="right") - 1
+        fits = sizes == self.sizes[chosen[trial]]
+        starts, sizes, trial = starts[fits], sizes[fits], trial[fits]
+        found, samples = np.zeros(TRIALS, bool), []
+        while True:
+            left = np.flatnonzero(~found[trial])
+            some = len(samples) + np.arange(max(1, WALKS_AT_ONCE // (len(left) + len(own))))
+            items = walk_samples(some, self.words, self.starts[own], self.sizes[own])
+            agree = walk_samples(some, words, starts[left], sizes[left]) == items[:, np.searchsorted(own, chosen[trial[left]])]
+            for prints, same in zip(items, agree, strict=True):
+                order = np.argsort(prints, kind="stable")
+                samples.append((prints[order], own[order]))
+                found[trial[left[same]]] = True
+                if found.mean() >= recall:
+                    return samples
 
     def windows(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and size of item-sized windows that share a run of words with an item."""
@@ -150,12 +167,16 @@ class ItemIndex:
         starts, sizes = self.windows(words, bounds)
         starts = np.clip(starts, 0, len(words) - 1)
         pairs = [np.zeros((0, 2), np.int64)]
-        for r, (prints, item) in enumerate(self.samples):
-            own = self.walks.sample(r, words, starts, sizes)
-            lo, hi = np.searchsorted(prints, own), np.searchsorted(prints, own, side="right")
-            counts = hi - lo
-            hit = np.repeat(lo - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            pairs.append(np.stack([np.repeat(starts, counts), item[hit]], 1))
+        for least, most, samples in self.classes:
+            own = np.flatnonzero((sizes >= least) & (sizes <= most))
+            some = max(1, WALKS_AT_ONCE // max(1, len(own)))
+            for r in range(0, len(samples) if len(own) else 0, some):
+                part = samples[r : r + some]
+                for sampled, (prints, item) in zip(walk_samples(r + np.arange(len(part)), words, starts[own], sizes[own]), part, strict=True):
+                    lo, hi = np.searchsorted(prints, sampled), np.searchsorted(prints, sampled, side="right")
+                    counts = hi - lo
+                    hit = np.repeat(lo - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    pairs.append(np.stack([np.repeat(starts[own], counts), item[hit]], 1))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for start, i in np.unique(np.concatenate(pairs), axis=0).tolist():
             most, size = int(self.edits[i]), int(self.sizes[i])
