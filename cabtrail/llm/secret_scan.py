@@ -5,7 +5,7 @@ of the symbols of some encoding. Each such run is tested for what random symbols
 like: all symbols equally frequent, no long or short runs of high or low symbols, no
 correlation between neighbours. Short runs tell less than long ones, so the cut-off is
 chosen for each encoding and length from all runs of the corpus, such that at most a
-set share of what is reported is not random.
+set share of what is reported is not random, as far as the number of runs can tell.
 """
 
 from __future__ import annotations
@@ -130,8 +130,10 @@ def cutoffs(tested: DataFrame, false_share: float) -> dict[str, float]:
     Random runs have evenly spread p; others crowd near 0. Twice the runs above one
     half therefore estimates how many are random, and what lies above a cut-off beyond
     their share of it is false. The cut-off is the least one (in hundredths) with at
-    most ``false_share`` of that. At most a hundred counts per encoding and band are
-    gathered.
+    most ``false_share`` of that, or with no more than chance explains: of few random runs
+    all may lie below one half, so they pass unless runs above one half are missing by
+    more than two standard deviations. A run that is alone thus passes from 0.01 on. At
+    most a hundred counts per encoding and band are gathered.
     """
     percent = F.least(F.floor(F.col("p") * 100), F.lit(99)).cast("int")
     counts = tested.groupBy(F.concat_ws(":", "encoding", "band").alias("k"), percent.alias("percent")).count().collect()
@@ -142,9 +144,10 @@ def cutoffs(tested: DataFrame, false_share: float) -> dict[str, float]:
             if r.k == k:
                 by[r.percent] = r["count"]
         above = by[::-1].cumsum()[::-1]
-        random = 2 * by[50:].sum()
         for percent in range(1, 51):
-            if above[percent] and above[percent] - random * (1 - percent / 100) <= false_share * above[percent]:
+            half = 50 / (100 - percent)  # the share of random runs above the cut-off that lies above one half
+            chance = 2 * math.sqrt(above[percent] * half * (1 - half))
+            if above[percent] and above[50] >= (1 - false_share) * half * above[percent] - chance:
                 found[k] = percent / 100
                 break
     return found
