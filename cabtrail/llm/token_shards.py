@@ -47,10 +47,8 @@ END_ID = 0
 # Text of one shard.
 SHARD_BYTES = 3 << 20
 
-# A pair is worth a rule from this many places on; a round makes this many rules at most.
-LEAST_PLACES = 64
-RULES_A_ROUND = 1024
-MOST_ROUNDS = 4
+# A rule takes 12 bytes and saves 4 at each place, so it pays from this many places on.
+LEAST_PLACES = 4
 PAIR_BITS = 20
 
 # How byte-level vocabularies split a text, and the character by which they spell each
@@ -202,14 +200,16 @@ class CorpusEncoder:
 
 
 def compress(ids: np.ndarray, bounds: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: symbols, where each document begins in them, rules and their lengths."""
+    """Re-Pair, until no pair pays for its rule: symbols, where each document begins in them, rules and their lengths."""
     symbols, rules, lengths = ids.astype(np.uint32), [], np.ones(first_rule, np.uint32)
     starts = bounds
-    for _ in range(MOST_ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         joined = (symbols[:-1] != END_ID) & (symbols[1:] != END_ID)
+        # Of equal pairs in a row, which overlap, every second from the left can be replaced.
+        place = np.arange(len(pairs))
+        row = np.maximum.accumulate(np.where(np.append(True, pairs[1:] != pairs[:-1]), place, 0))
+        joined &= (place - row) % 2 == 0
         # Pairs that share a bin with few others cannot be frequent and are not sorted.
         bins = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
         full = np.bincount(bins[joined], minlength=1 << PAIR_BITS) >= LEAST_PLACES
@@ -221,20 +221,21 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_rule: int) -> tuple[np.n
         often = np.flatnonzero(counts >= LEAST_PLACES)
         if not len(often):
             break
-        often = often[np.argsort(-counts[often], kind="stable")[:RULES_A_ROUND]]
-        chosen, places = ordered[edges[often]], counts[often]
+        # The most frequent first; equally frequent ones in no order that texts could follow.
+        often = often[np.lexsort((ordered[edges[often]] * np.uint64(0x9E3779B97F4A7C15), -counts[often]))]
+        chosen = ordered[edges[often]]
         # Of chosen pairs in one bin, the most frequent one gets it; others wait a round.
         slot = np.full(1 << PAIR_BITS, -1, np.int32)
         own = ((chosen * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
         slot[own[::-1]] = np.arange(len(chosen))[::-1]
         at = slot[bins]
-        weight = np.where((at >= 0) & (chosen[at] == pairs) & joined, places[at], 0)
-        # Where chosen pairs overlap, the more frequent one is replaced; among equally
-        # frequent ones in a row, every second from the left.
-        place = np.arange(len(weight))
-        row = np.maximum.accumulate(np.where(np.diff(weight, prepend=-1) != 0, place, 0))
-        weight[(place - row) % 2 == 1] = 0
-        hit = np.flatnonzero((weight > 0) & (weight >= np.append(weight[1:], 0)) & (weight >= np.insert(weight[:-1], 0, 0)))
+        weight = np.where((at >= 0) & (chosen[at] == pairs) & joined, len(chosen) - at, 0)
+        # Where chosen pairs overlap, the earlier one is replaced. Pairs with too few places
+        # left wait a round; the first one has all of its places, so each round makes a rule.
+        hit = np.flatnonzero((weight > 0) & (weight > np.append(weight[1:], 0)) & (weight > np.insert(weight[:-1], 0, 0)))
+        used = np.bincount(at[hit], minlength=len(chosen)) >= LEAST_PLACES
+        hit = hit[used[at[hit]]]
+        at, chosen = (np.cumsum(used) - 1)[at], chosen[used]
         new = first_rule + sum(map(len, rules)) + np.arange(len(chosen))
         both = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules.append(both)

@@ -58,6 +58,14 @@ def test_frequent_pairs_become_rules():
     assert token_shards.expand(symbols[starts[1] : starts[2]], rules, 50).tolist() == ids[2001:].tolist()
 
 
+def test_rules_are_made_until_none_pays():
+    ids = np.array([*range(5, 205), 0] * 500 + [300, 301, 0] * 4, np.uint32)
+    bounds = np.append(0, np.flatnonzero(ids == 0) + 1)
+    symbols, starts, rules, _ = token_shards.compress(ids, bounds, 400)
+    assert np.diff(starts).tolist() == [2] * 504  # each document is one rule and its end
+    assert token_shards.expand(symbols, rules, 400).tolist() == ids.tolist()
+
+
 def test_empty_tables_and_missing_ids(spark, scratch):
     vocabulary = token_counts.read_tokenizer("byte_bpe_50k.json")
     empty = spark.createDataFrame([], "doc_id long, text string")
