@@ -72,7 +72,7 @@ SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, n_tokens long, first_r
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> CorpusEncoder:
+def shared_encoder(tokenizer_json: str) -> CorpusEncoder:
     """The worker's encoder; its remembered chunks serve later tasks too."""
     return CorpusEncoder(tokenizer_json)
 
@@ -290,7 +290,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, shard = _encoder(tokenizer_json), 0
+        encoder, shard = shared_encoder(tokenizer_json), 0
         for batch in batches:
             for lo, hi in parts_by_size(batch.column(1), SHARD_BYTES):
                 part = batch.slice(lo, hi - lo)
