@@ -20,6 +20,14 @@ def _neighbour_minimum(links: DataFrame, larger: bool) -> DataFrame:
     return linked.where("a != b").distinct()
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    """The links, written and read back. A step uses its links many times, and its plan
+    would otherwise hold a copy of all that they came from each time."""
+    folder = work_dir(links.sparkSession, "links")
+    links.write.parquet(folder)
+    return links.sparkSession.read.parquet(folder)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
@@ -29,12 +37,9 @@ def components(links: DataFrame) -> DataFrame:
     that grows with the logarithm of the longest path. A node's neighbours are never
     gathered, only their minimum.
     """
-    spark = links.sparkSession
-    links, before = links.where("a != b").distinct(), None
+    links, before = _stored(links.where("a != b").distinct()), None
     while True:
-        folder = work_dir(spark, "links")  # written: each step starts from stored links
-        _neighbour_minimum(_neighbour_minimum(links, True), False).write.parquet(folder)
-        links = spark.read.parquet(folder)
+        links = _stored(_neighbour_minimum(_neighbour_minimum(links, True), False))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cabtrail.llm import components as linking
 from cabtrail.llm import exact_dedup, ngram_join, substring_dedup
 from cabtrail.llm.components import components
 
@@ -110,3 +111,18 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 3), (3, 7), (9, 9)], "a long, b long")
     got = dict(components(links).collect())
     assert got == {i: 100 for i in range(101, 141)} | {7: 3}
+
+
+def test_steps_start_from_stored_links(spark, monkeypatch):
+    """What the links come from must not be part of each step's plan, many times over."""
+    step, plans = linking._neighbour_minimum, []
+
+    def recorded(links, larger):
+        if larger:
+            plans.append(links._jdf.queryExecution().optimizedPlan().toString())
+        return step(links, larger)
+
+    monkeypatch.setattr(linking, "_neighbour_minimum", recorded)
+    pairs = spark.range(40).repartition(3).selectExpr("id % 7 AS a", "id % 3 AS b")
+    assert {r.component for r in components(pairs).collect()} == {0}
+    assert plans and all(p.startswith("Relation") and p.count("\n") <= 1 for p in plans)
