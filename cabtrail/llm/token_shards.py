@@ -49,7 +49,6 @@ SHARD_BYTES = 3 << 20
 
 # A rule takes 12 bytes and saves 4 at each place, so it pays from this many places on.
 LEAST_PLACES = 4
-PAIR_BITS = 20
 
 # How byte-level vocabularies split a text, and the character by which they spell each
 # byte: its own where it is visible, else one of those from 256 on.
@@ -199,55 +198,80 @@ class CorpusEncoder:
         return ids, np.concatenate([[0], stop[last]]).astype(np.int64)
 
 
+def _sorted_pairs(left: np.ndarray, right: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of symbols of ``bits`` bits as sorted numbers, and where each was."""
+    pairs, width = (left.astype(np.uint64) << np.uint64(bits)) | right, len(left).bit_length()
+    if 2 * bits + width > 64:
+        order = np.argsort(pairs)
+        return pairs[order], order
+    # Pair and place fit in one number: sorting numbers is much faster than sorting places.
+    pairs <<= np.uint64(width)
+    pairs |= np.arange(len(left), dtype=np.uint64)
+    pairs.sort()
+    return pairs >> np.uint64(width), (pairs & np.uint64((1 << width) - 1)).view(np.int64)
+
+
 def compress(ids: np.ndarray, bounds: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair, until no pair pays for its rule: symbols, where each document begins in them, rules and their lengths."""
-    symbols, rules, lengths = ids.astype(np.uint32), [], np.ones(first_rule, np.uint32)
-    starts = bounds
-    while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        joined = (symbols[:-1] != END_ID) & (symbols[1:] != END_ID)
+    """Re-Pair, until no pair pays for its rule: symbols, where each document begins in them, rules and their lengths.
+
+    A pair of old symbols can only become rarer, as each replacement brings a new symbol. So
+    once a pair is too rare its places are left alone until a replacement changes them, and
+    a round looks only at places that may still be replaced.
+    """
+    symbols, rules, lengths = np.append(ids, END_ID).astype(np.uint32), [], np.ones(first_rule, np.uint32)
+    after, before = np.arange(1, len(symbols) + 1, dtype=np.int32), np.arange(-1, len(symbols) - 1, dtype=np.int32)
+    kept, made = np.ones(len(symbols), bool), first_rule
+    open_ = np.append((symbols[:-1] != END_ID) & (symbols[1:] != END_ID), False)
+    while len(at := np.flatnonzero(open_)):
+        bits = made.bit_length()
+        pairs, order = _sorted_pairs(symbols[at], symbols[after[at]], bits)
+        edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+        sizes = np.diff(edges)
+        often = sizes >= LEAST_PLACES
+        kind = np.full(len(at), -1, np.int32)
+        kind[order[np.repeat(often, sizes)]] = np.repeat(np.arange(np.count_nonzero(often), dtype=np.int32), sizes[often])
+        open_[at[kind < 0]] = False
+        known = np.flatnonzero(kind >= 0)
+        at, kind, chosen = at[known], kind[known], pairs[edges[:-1][often]]
         # Of equal pairs in a row, which overlap, every second from the left can be replaced.
-        place = np.arange(len(pairs))
-        row = np.maximum.accumulate(np.where(np.append(True, pairs[1:] != pairs[:-1]), place, 0))
-        joined &= (place - row) % 2 == 0
-        # Pairs that share a bin with few others cannot be frequent and are not sorted.
-        bins = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-        full = np.bincount(bins[joined], minlength=1 << PAIR_BITS) >= LEAST_PLACES
-        ordered = np.sort(pairs[full[bins] & joined])
-        if not len(ordered):
-            break
-        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-        counts = np.diff(edges)
-        often = np.flatnonzero(counts >= LEAST_PLACES)
-        if not len(often):
+        touches = after[at[:-1]] == at[1:]
+        again = np.flatnonzero(touches & (kind[1:] == kind[:-1])) + 1
+        free = np.ones(len(at), bool)
+        place = np.arange(len(again))
+        row = np.maximum.accumulate(np.where(np.append(True, np.diff(again) != 1)[: len(again)], place, 0))
+        free[again[(place - row) % 2 == 0]] = False
+        counts = np.bincount(kind[free], minlength=len(chosen))
+        often = counts >= LEAST_PLACES
+        open_[at[~often[kind]]] = False
+        if not often.any():
             break
         # The most frequent first; equally frequent ones in no order that texts could follow.
-        often = often[np.lexsort((ordered[edges[often]] * np.uint64(0x9E3779B97F4A7C15), -counts[often]))]
-        chosen = ordered[edges[often]]
-        # Of chosen pairs in one bin, the most frequent one gets it; others wait a round.
-        slot = np.full(1 << PAIR_BITS, -1, np.int32)
-        own = ((chosen * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-        slot[own[::-1]] = np.arange(len(chosen))[::-1]
-        at = slot[bins]
-        weight = np.where((at >= 0) & (chosen[at] == pairs) & joined, len(chosen) - at, 0)
-        # Where chosen pairs overlap, the earlier one is replaced. Pairs with too few places
-        # left wait a round; the first one has all of its places, so each round makes a rule.
-        hit = np.flatnonzero((weight > 0) & (weight > np.append(weight[1:], 0)) & (weight > np.insert(weight[:-1], 0, 0)))
-        used = np.bincount(at[hit], minlength=len(chosen)) >= LEAST_PLACES
-        hit = hit[used[at[hit]]]
-        at, chosen = (np.cumsum(used) - 1)[at], chosen[used]
-        new = first_rule + sum(map(len, rules)) + np.arange(len(chosen))
-        both = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        weight = np.empty(len(chosen), np.int32)
+        weight[np.lexsort((chosen * np.uint64(0x9E3779B97F4A7C15), counts))] = np.arange(1, len(chosen) + 1)
+        weight = np.where(free & often[kind], weight[kind], 0)
+        # Where pairs overlap, the more frequent one is replaced. Pairs with too few places left
+        # wait a round; the most frequent one has all of its places, so each round makes a rule.
+        hit = (weight > 0) & (weight > np.append(weight[1:] * touches, 0)) & (weight > np.append(0, weight[:-1] * touches))
+        used = np.bincount(kind[hit], minlength=len(chosen)) >= LEAST_PLACES
+        hit &= used[kind]
+        left, number = at[hit], made + np.cumsum(used) - 1
+        right = after[left]
+        symbols[left] = number[kind[hit]]
+        kept[right] = open_[right] = False
+        after[left] = after[right]
+        before[after[left]] = left
+        open_[left] = symbols[after[left]] != END_ID
+        earlier = before[left]
+        earlier = earlier[earlier >= 0]
+        open_[earlier] = (symbols[earlier] != END_ID) & (symbols[after[earlier]] != END_ID)
+        both = np.stack([chosen[used] >> np.uint64(bits), chosen[used] & np.uint64((1 << bits) - 1)], 1).astype(np.uint32)
         rules.append(both)
+        made += len(both)
         lengths = np.concatenate([lengths, lengths[both[:, 0]] + lengths[both[:, 1]]])
-        symbols = symbols.copy()
-        symbols[hit] = new[at[hit]]
-        keep = np.ones(len(symbols), bool)
-        keep[hit + 1] = False
-        starts = starts - np.searchsorted(hit + 1, starts)
-        symbols = symbols[keep]
+    kept[-1] = False
+    starts = np.append(0, np.cumsum(kept))[bounds]
     table = np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32)
-    return symbols, starts, table, lengths[first_rule:]
+    return symbols[kept], starts, table, lengths[first_rule:]
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
