@@ -287,6 +287,19 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def shard_ids(shard: dict) -> np.ndarray:
+    """All ids of a shard (a row as a dict). Each rule is expanded once and then copied."""
+    symbols, first = np.frombuffer(shard["symbols"], np.uint32), shard["first_rule"]
+    rules, lengths = np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2), np.frombuffer(shard["lengths"], np.uint32).astype(np.int64)
+    ruled = np.flatnonzero(symbols >= first)
+    rule = symbols[ruled] - first
+    every = expand(np.arange(first, first + len(rules), dtype=np.uint32), rules, first)
+    sizes, begin = np.ones(len(symbols), np.int64), np.arange(len(symbols)) + len(every)
+    sizes[ruled], begin[ruled] = lengths[rule], (np.cumsum(lengths) - lengths)[rule]
+    stop = np.cumsum(sizes)
+    return np.concatenate([every, symbols])[np.repeat(begin - stop + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def document_ids(shard: dict, i: int, lo: int = 0, hi: int | None = None) -> np.ndarray:
     """Ids ``lo:hi`` of document ``i`` of a shard (a row as a dict), expanding only what they need."""
     starts = np.frombuffer(shard["doc_symbols"], np.int64)
@@ -342,8 +355,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
             bounds = np.frombuffer(shard["doc_tokens"], np.int64)
-            ids = expand(np.frombuffer(shard["symbols"], np.uint32), np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2), shard["first_rule"])
-            raw = memoryview(ids.astype("<u4").tobytes())
+            raw = memoryview(shard_ids(shard).astype("<u4").tobytes())
             sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
             n = len(sums)
             yield pa.RecordBatch.from_arrays(
