@@ -19,6 +19,7 @@ document, or a part of them, expand without the rest of the shard.
 
 from __future__ import annotations
 
+import re
 import zlib
 from codecs import charmap_decode
 from collections.abc import Iterator
@@ -91,7 +92,7 @@ class CorpusEncoder:
         self.first_rule = self.library.get_vocab_size(with_added_tokens=True)
         self.model = self.library.model
         special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.apart = regex.compile("|".join(map(regex.escape, ["\n", *special])))
+        self.apart = re.compile(b"|".join(re.escape(t.encode()) for t in ["\n", *special]))
         # Entry 0 is the end id. Each entry has a fingerprint, and ids from its start on.
         self.prints = np.zeros(1, np.uint64)
         self.odd = np.zeros(1, bool)
@@ -133,17 +134,22 @@ class CorpusEncoder:
 
     def numbers(self, prints: np.ndarray, raw: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Entry of every chunk; chunks not yet known are encoded with a blank before them."""
-        found = np.zeros(len(prints), np.int64)
+        found, missing = np.zeros(len(prints), np.int64), np.arange(len(prints))
         for place in self.places(prints):
-            entry = self.slots[place]
-            found = np.where((self.prints[entry] == prints) & (entry > 0), entry, found)
-        missing = np.flatnonzero(found == 0)
+            entry = self.slots[place[missing]]
+            found[missing] = np.where(self.prints[entry] == prints[missing], entry, 0)
+            missing = missing[found[missing] == 0]
         if len(missing):
             new, at, back = np.unique(prints[missing], return_index=True, return_inverse=True)
+            at = missing[at]
             data = raw.tobytes()
-            chunks = [data[a:b].decode() for a, b in zip(firsts[missing[at]].tolist(), ends[missing[at]].tolist(), strict=True)]
-            odd = np.array([c[0].isspace() or c[-1].isspace() for c in chunks])
-            alone = odd | np.array([self.apart.search(c) is not None for c in chunks])
+            chunks = [data[a:b].decode() for a, b in zip(firsts[at].tolist(), ends[at].tolist(), strict=True)]
+            edge = np.stack([raw[firsts[at]], raw[ends[at] - 1]])
+            odd = ((edge <= 32) | (edge >= 127)).any(axis=0)  # only these may have white space there
+            odd[odd] = [chunks[i][0].isspace() or chunks[i][-1].isspace() for i in np.flatnonzero(odd)]
+            apart = np.zeros(len(prints), bool)
+            apart[np.searchsorted(firsts, [m.start() for m in self.apart.finditer(data)], side="right") - 1] = True
+            alone = odd | apart[at]
             order = np.argsort(alone, kind="stable")
             together, first = len(chunks) - int(alone.sum()), len(self.starts) - 1
             for lo in range(0, together, CHUNKS_AT_ONCE):
