@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.calendar import elapsed_seconds, speed_per_hour
+from cabtrail.functions.exact import exact_mean
 
 # The quietest-weekday report looks at these pickup years by default.
 DEFAULT_REPORT_YEARS = (2019, 2020)
@@ -122,9 +123,12 @@ def weekday_hour_counts(trips: DataFrame, passengers: int = 1) -> DataFrame:
 
 
 def mean_speed(trips: DataFrame, group: Sequence[str], with_count: bool = False, scale: int = 2) -> DataFrame:
-    """Unweighted mean of per-trip speeds per group, rounded half up to ``scale`` places."""
+    """Unweighted mean of per-trip speeds per group, rounded half up to ``scale`` places.
+
+    The mean is exact before it is rounded, so it is the same however rows are dealt out.
+    """
     sped = with_speed(trips)
-    aggs = [F.round(F.avg("average_velocity"), scale).alias("average_velocity")]
+    aggs = [F.round(exact_mean(F.col("average_velocity")), scale).alias("average_velocity")]
     if with_count:
         aggs.append(F.count("average_velocity").alias("trips_with_speed"))
     return sped.groupBy(*group).agg(*aggs)

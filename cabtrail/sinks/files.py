@@ -48,11 +48,15 @@ def source_for(file_type: str) -> str:
     return FORMATS[key]
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its own kind of object."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, found = file_system(spark, path)
+    return fs.exists(found)
 
 
 def read_by_format(

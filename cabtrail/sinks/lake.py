@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrail.feeds import LAKE_PARTITION_COLUMNS, conformed_names
-from cabtrail.sinks.files import source_for
+from cabtrail.sinks.files import file_system, source_for
 
 
 def _lake_rows(trips: DataFrame) -> DataFrame:
@@ -66,6 +66,14 @@ def write_lake(
         rows.write.format(source_for(file_type)).mode(mode).partitionBy(*cols).save(root)
 
 
+def _stage_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, file_type: str) -> Replacement:
+    rows = _lake_rows(trips).where((F.col("taxi_type") == taxi_type) & (F.col("year") == year))
+    inner = [c for c in LAKE_PARTITION_COLUMNS if c not in ("taxi_type", "year")]
+    rows = rows.drop("taxi_type", "year").hint("rebalance", *inner)
+    with _many_writers(trips.sparkSession):
+        return Replacement(rows, root, f"taxi_type={taxi_type}/year={year}", file_type, inner)
+
+
 def replace_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, file_type: str = "parquet") -> None:
     """Replace the whole taxi_type=…/year=… subtree with ``trips`` (all of that fleet-year).
 
@@ -75,37 +83,47 @@ def replace_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, f
     the lake's owner to remove. Other fleets and years are not touched. Rows outside the
     fleet-year are rejected, not written.
     """
-    rows = _lake_rows(trips).where((F.col("taxi_type") == taxi_type) & (F.col("year") == year))
-    inner = [c for c in LAKE_PARTITION_COLUMNS if c not in ("taxi_type", "year")]
-    rows = rows.drop("taxi_type", "year").hint("rebalance", *inner)
-    with _many_writers(trips.sparkSession):
-        replace_folder(rows, root, f"taxi_type={taxi_type}/year={year}", file_type, inner)
+    _stage_fleet_year(trips, root, taxi_type, year, file_type).swap_in()
 
 
 def replace_folder(rows: DataFrame, root: str, folder: str, file_type: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` beside a table's ``folder``, then let them take its place."""
-    root = root.rstrip("/")
-    version = f"{folder.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
-    staged = f"{root}/_staged/{version}"
-    rows.write.format(source_for(file_type)).partitionBy(*partition_by).save(staged)
-    _swap(rows.sparkSession, staged, f"{root}/{folder}", f"{root}/_replaced/{version}")
-
-
-def _swap(spark: SparkSession, new: str, place: str, old: str) -> None:
-    """Put the folder ``new`` in the place of another, which moves to ``old``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    new, place, old = path(new), path(place), path(old)
-    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(place.getParent())
-    replaces = fs.exists(place)
-    if replaces:
-        fs.mkdirs(old.getParent())
-        if not fs.rename(place, old):
-            raise OSError(f"could not set {place} aside")
-    if not fs.rename(new, place):
-        if replaces:
-            fs.rename(old, place)
-        raise OSError(f"could not put {new} in the place of {place}")
+    Replacement(rows, root, folder, file_type, partition_by).swap_in()
+
+
+class Replacement:
+    """Rows written beside a table, ready to take the place of one of its folders."""
+
+    def __init__(self, rows: DataFrame, root: str, folder: str, file_type: str = "parquet", partition_by: Sequence[str] = ()):
+        root = root.rstrip("/")
+        version = f"{folder.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
+        self.spark = rows.sparkSession
+        self.place, self.staged, self.old = f"{root}/{folder}", f"{root}/_staged/{version}", f"{root}/_replaced/{version}"
+        rows.write.format(source_for(file_type)).partitionBy(*partition_by).save(self.staged)
+
+    def _move(self, source: str, target: str) -> None:
+        fs, place = file_system(self.spark, target)
+        fs.mkdirs(place.getParent())
+        if not fs.rename(file_system(self.spark, source)[1], place):
+            raise OSError(f"could not move {source} to {target}")
+
+    def swap_in(self) -> None:
+        fs, place = file_system(self.spark, self.place)
+        self.replaces = fs.exists(place)
+        if self.replaces:
+            self._move(self.place, self.old)
+        try:
+            self._move(self.staged, self.place)
+        except Exception:
+            if self.replaces:
+                self._move(self.old, self.place)
+            raise
+
+    def swap_out(self) -> None:
+        """Undo ``swap_in``."""
+        self._move(self.place, self.staged)
+        if self.replaces:
+            self._move(self.old, self.place)
 
 
 def write_both_formats(
@@ -129,9 +147,21 @@ def write_both_formats(
 
 
 def replace_fleet_year_both(trips: DataFrame, parquet_root: str, avro_root: str, taxi_type: str, year: int) -> None:
+    """Replace a fleet-year in both lakes, or in neither if either write fails.
+
+    Both copies are complete before the first one is put in place. A run that is killed
+    between the two renames leaves one lake new; where readers must never see that, publish
+    through ``sinks.versions``.
+    """
     trips = trips.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_fleet_year(trips, parquet_root, taxi_type, year, "parquet")
-        replace_fleet_year(trips, avro_root, taxi_type, year, "avro")
+        parquet = _stage_fleet_year(trips, parquet_root, taxi_type, year, "parquet")
+        avro = _stage_fleet_year(trips, avro_root, taxi_type, year, "avro")
     finally:
         trips.unpersist()
+    parquet.swap_in()
+    try:
+        avro.swap_in()
+    except Exception:
+        parquet.swap_out()
+        raise
