@@ -31,7 +31,7 @@ def _lake_rows(trips: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _many_writers(spark: SparkSession) -> Iterator[None]:
+def many_writers(spark: SparkSession) -> Iterator[None]:
     """Let small shuffles keep many partitions while a lake is written.
 
     A lake has thousands of leaf files, and each takes its time to open and close
@@ -62,7 +62,7 @@ def write_lake(
         rows = rows.repartition(*[F.col(c) for c in cols])
     else:
         rows = rows.hint("rebalance", *cols)
-    with _many_writers(trips.sparkSession):
+    with many_writers(trips.sparkSession):
         rows.write.format(source_for(file_type)).mode(mode).partitionBy(*cols).save(root)
 
 
@@ -70,7 +70,7 @@ def _stage_fleet_year(trips: DataFrame, root: str, taxi_type: str, year: int, fi
     rows = _lake_rows(trips).where((F.col("taxi_type") == taxi_type) & (F.col("year") == year))
     inner = [c for c in LAKE_PARTITION_COLUMNS if c not in ("taxi_type", "year")]
     rows = rows.drop("taxi_type", "year").hint("rebalance", *inner)
-    with _many_writers(trips.sparkSession):
+    with many_writers(trips.sparkSession):
         return Replacement(rows, root, f"taxi_type={taxi_type}/year={year}", file_type, inner)
 
 
