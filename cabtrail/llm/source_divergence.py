@@ -36,7 +36,7 @@ ROWS_AT_ONCE = 1 << 16
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 GAP = re.compile(rb"[^a-z\x80-\xff]")
 
-_COUNTS_SCHEMA = "lang string, source string, term string, n long"
+_COUNTS_SCHEMA = "lang string, source string, term string, n long, docs long"
 _VALUES_SCHEMA = "lang string, source string, part string, item string, value long"
 
 
@@ -71,15 +71,15 @@ def _add(counts: Counter, terms: Iterable[bytes], times: int) -> None:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences by source, and documents by language (where the source is null)."""
-    found: defaultdict[tuple[str, str | None], Counter] = defaultdict(Counter)
+    """Occurrences of each term by language and source, and documents that have it."""
+    found: defaultdict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in found.items():
-            n = len(counts)
+        for (lang, source), (counts, docs) in found.items():
             terms = pa.array(counts.keys(), pa.binary()).cast(pa.string())
-            columns = [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), terms, pa.array(counts.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n"])
+            names = [pa.array([name] * len(counts), pa.string()) for name in (lang, source)]
+            numbers = [pa.array(counts.values(), pa.int64()), pa.array(map(docs.__getitem__, counts), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*names, terms, *numbers], ["lang", "source", "term", "n", "docs"])
         found.clear()
 
     for batch in batches:
@@ -91,18 +91,22 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for terms in _terms(text):
                     seen.update(terms)
                     for c in copies:
-                        _add(found[lang, c["source"]], terms, c["count"])
-                _add(found[lang, None], seen, sum(c["count"] for c in copies))
-            if sum(map(len, found.values())) > HELD_TERMS:
+                        _add(found[lang, c["source"]][0], terms, c["count"])
+                for c in copies:
+                    _add(found[lang, c["source"]][1], seen, c["count"])
+            if sum(len(counts) for counts, _ in found.values()) > HELD_TERMS:
                 yield from flush()
     yield from flush()
 
 
 def common_terms(docs: DataFrame, least_docs: int) -> DataFrame:
-    """Terms in at least ``least_docs`` documents of a ``lang``, with ``counts`` by source."""
-    counts = distinct_texts(docs).mapInArrow(_count_terms, _COUNTS_SCHEMA).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    in_source = F.when(F.col("source").isNotNull(), F.struct("source", "n"))
-    terms = counts.groupBy("lang", "term").agg(F.sum(F.when(F.col("source").isNull(), F.col("n"))).alias("docs"), F.collect_list(in_source).alias("counts"))
+    """Terms in at least ``least_docs`` documents of a ``lang``, with ``counts`` by source.
+
+    A document has one source, so a language's documents are the sum of its sources'.
+    """
+    counts = distinct_texts(docs).mapInArrow(_count_terms, _COUNTS_SCHEMA)
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    terms = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
     return terms.where(F.col("docs") >= least_docs)
 
 

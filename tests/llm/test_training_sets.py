@@ -149,10 +149,12 @@ def test_bounded_parts_give_the_same_sums(monkeypatch):
     texts = pa.RecordBatch.from_arrays([pa.array(["en"] * 60), pa.array([" ".join(rng.choices(WORDS, k=9)) for _ in copies]), pa.array(copies)], ["lang", "text", "copies"])
 
     def counted():
-        found = Counter()
+        found, docs = Counter(), Counter()
         for batch in source_divergence._count_terms(iter([texts])):
             for r in batch.to_pylist():
                 found[r["lang"], r["source"], r["term"]] += r["n"]
+                docs[r["source"], r["term"]] += r["docs"]
+        assert sum(docs.values()) == sum(c["count"] * len({t.lower() for t in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)}) for text, own in zip(texts["text"].to_pylist(), copies, strict=True) for c in own)
         return found
 
     def compared(counts):
