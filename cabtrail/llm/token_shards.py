@@ -19,16 +19,16 @@ document, or a part of them, expand without the rest of the shard.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
-from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,10 +53,9 @@ LEAST_PLACES = 4
 
 # How byte-level vocabularies split a text, and the character by which they spell each
 # byte: its own where it is visible, else one of those from 256 on.
-PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-# Line ends stay as they are: they part the pieces.
-_SPELLED = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN and b != 10 else b) for b in range(256))
+_BYTE_OF = {chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b): b for b in range(256)}
 
 SHARD_TYPE = pa.schema(
     [
@@ -71,6 +70,21 @@ SHARD_TYPE = pa.schema(
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, n_tokens long, first_rule int, " + ", ".join(f"{c} binary" for c in ("doc_symbols", "doc_tokens", "rules", "lengths", "symbols"))
 
 
+def _ranked_encoding(model: dict) -> tuple[tiktoken.Encoding | None, int]:
+    """The vocabulary for an encoder that merges by token number, and the id of a line end.
+
+    It gives the library's ids, and new words much faster, if tokens are numbered in the
+    order of their merges; for another vocabulary there is none.
+    """
+    vocab = model["vocab"]
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(set(merged)):
+        return None, -1
+    known = {*merged, *(vocab[c] for c in _BYTE_OF)}
+    ranks = {bytes(map(_BYTE_OF.__getitem__, t)): i for t, i in vocab.items() if i in known}
+    return tiktoken.Encoding("ranked", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), ranks[b"\n"]
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str) -> CorpusEncoder:
     """The worker's encoder; its remembered chunks serve later tasks too."""
@@ -90,7 +104,7 @@ class CorpusEncoder:
 
         self.library = Tokenizer.from_str(tokenizer_json)
         self.first_rule = self.library.get_vocab_size(with_added_tokens=True)
-        self.model = self.library.model
+        self.ranks, self.line_end = _ranked_encoding(json.loads(tokenizer_json)["model"])
         special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.apart = re.compile(b"|".join(re.escape(t.encode()) for t in ["\n", *special]))
         # Entry 0 is the end id. Each entry has a fingerprint, and ids from its start on.
@@ -113,19 +127,14 @@ class CorpusEncoder:
 
     def add_chunks(self, chunks: list[str]) -> None:
         """As ``add``, with a blank before each chunk, for chunks without white space at
-        their ends, line ends or special strings. They are split as the library does, and
-        its model is asked once for each distinct piece."""
-        pieces = PIECE.findall("".join([f" {c}\n" for c in chunks]))
-        number = {p: i for i, p in enumerate(dict.fromkeys(["\n", *pieces]))}
-        spelled = charmap_decode("\n".join(list(number)[1:]).encode(), "strict", _SPELLED)[0].split("\n")
-        found = [[], *([t.id for t in self.model.tokenize(s)] for s in spelled)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        piece = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
-        lengths = sizes[piece]
-        stop = np.cumsum(lengths)
-        ids = np.fromiter(chain.from_iterable(found), np.uint32)
-        self.ids = np.concatenate([self.ids, ids[np.repeat((np.cumsum(sizes) - sizes)[piece] - stop + lengths, lengths) + np.arange(lengths.sum())]])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + stop[piece == 0]])
+        their ends, line ends or special strings. Line ends part them in one long text."""
+        if not self.ranks:
+            self.add([f" {c}" for c in chunks])
+            return
+        ids = self.ranks.encode_to_numpy("".join([f" {c}\n" for c in chunks]))
+        ends = np.flatnonzero(ids == self.line_end)
+        self.ids = np.concatenate([self.ids, np.delete(ids, ends)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends - np.arange(len(ends))])
 
     def places(self, prints: np.ndarray) -> Iterator[np.ndarray]:
         """The two slots in which a chunk's number may be."""
