@@ -19,12 +19,18 @@ def test_specs_type_text_and_computed_values(spark):
         SpecColumn("store_and_fwd_flag", target_type="boolean"),
         SpecColumn("big", "whole", "int", "big + 1"),
         SpecColumn("big", "money", "decimal(12,2)"),
-        SpecColumn("list", "list", "array<int>", "split('1,2', ',')"),
+        SpecColumn("n", "list", "array<int>", "split('1,2', ',')"),
     ]
     row = apply_spec(df, spec).first()
     assert (row.n, row.told, row.store_and_fwd_flag, row.whole, str(row.money), row.list) == (7, False, False, 12345679, "12345678.00", [1, 2])
 
 
+def test_computed_columns_need_their_source_column(spark):
+    df = spark.createDataFrame([(1,)], "n int")
+    with pytest.raises(ValueError, match="absent"):
+        apply_spec(df, [SpecColumn("n"), SpecColumn("absent", "twice", "int", "n * 2")])
+
+
 def test_reload_replaces_one_fleet_year_or_nothing(spark, sf001, scratch):
     trips = conformed_trips(spark, sf001).where("taxi_type = 'green' AND month = 3")
     root = f"{scratch}/lake"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cabtrail.functions.exact import exact_mean
 from cabtrail.operators.changes import changed_counts, row_changes
 from cabtrail.operators.reports import busiest_hours, mean_speed_by_fleet, quietest_weekday
-from cabtrail.plans import lake_versions, late_files
+from cabtrail.operators.parity import copy_differences
+from cabtrail.plans import lake_jobs, lake_versions, late_files
 from cabtrail.plans.late_files import changed_fleet_years, latest_trips
 from cabtrail.plans.report_refresh import ReportStore
 from cabtrail.plans.trips import normalize_trips
@@ -159,3 +160,21 @@ def test_means_do_not_depend_on_the_order(spark):
     odd = spark.createDataFrame([(1, None), (2, 1e30), (2, 2e30), (2, None), (3, 1.5)], "k int, v double")
     got = dict(odd.groupBy("k").agg(exact_mean(F.col("v"))).collect())
     assert got == {1: None, 2: pytest.approx(1.5e30), 3: 1.5}
+
+
+def test_copies_that_differ_are_counted(spark):
+    left = spark.createDataFrame([("green", 1, None)] * 3 + [("green", 2, "a"), ("yellow", 1, "a")], "fleet string, n int, t string")
+    right = spark.createDataFrame([("green", 1, None), ("green", 2, "b"), ("yellow", 1, "a"), ("red", 1, "a")], left.schema)
+    got = copy_differences(left, right, ["fleet"], ("left", "right")).collect()
+    assert {tuple(r) for r in got} == {("green", 4, 2, 3, 1), ("yellow", 1, 1, 0, 0), ("red", 0, 1, 0, 1)}
+
+
+def test_lake_reports_replace_the_saved_ones(spark, trips, scratch):
+    """A second run over another lake leaves one file for each report, with the new rows."""
+    for name, rows in (("all", trips), ("some", trips.where("hour < 5"))):
+        lake.write_lake(rows, f"{scratch}/{name}", partition_by=("taxi_type", "year"))
+        paths = lake_jobs.run_lake_reports(spark, f"{scratch}/{name}", f"{scratch}/reports")
+        for report, want in (("quietest_weekday", quietest_weekday(rows)), ("busiest_hours", busiest_hours(rows)), ("mean_speed_by_fleet", mean_speed_by_fleet(rows))):
+            saved = spark.read.parquet(paths[report])
+            assert sorted(saved.collect()) == sorted(want.collect())
+            assert len(saved.inputFiles()) == 1
