@@ -81,9 +81,17 @@ def compact_lake(spark: SparkSession, root: str, file_type: str = "parquet", mos
     lake = spark.read.format(source_for(file_type)).schema(conformed_ddl()).load(root)
     rows = lake.select(*conformed_names(), F.col("_metadata.file_path").alias("_path")).join(crowded, LEAF, "left_semi")
     numbered = _numbered_files(rows, files, most_rows).repartition(*LEAF, "_file").select(*conformed_names())
-    run = uuid.uuid4().hex
+    return replace_leaves(numbered, root, file_type, most_rows)
+
+
+def replace_leaves(rows: DataFrame, root: str, file_type: str = "parquet", most_rows: int = MOST_ROWS) -> int:
+    """Let ``rows`` take the place of all leaves that they have rows for; returns their number.
+
+    The rows are written as they are partitioned, beside the lake, and moved in when complete.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
     with many_writers(spark):
-        numbered.write.format(source_for(file_type)).option("maxRecordsPerFile", most_rows).partitionBy(*LEAF).save(f"{root}/_compacted/{run}")
+        rows.write.format(source_for(file_type)).option("maxRecordsPerFile", most_rows).partitionBy(*LEAF).save(f"{root}/_compacted/{run}")
     return _put_in_place(spark, root, run)
 
 
