@@ -85,10 +85,10 @@ def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class ItemIndex:
     """Benchmark items, ready to be searched for in documents."""
 
-    def __init__(self, ids: list[int], texts: list[str], edit_share: float, recall: float):
+    def __init__(self, ids: list[int | None], texts: list[str], edit_share: float, recall: float):
         words, bounds = word_fingerprints(pa.array(texts, pa.string()), lower=True)
         kept = np.flatnonzero(np.diff(bounds) > 0)
-        self.ids = np.array(ids, np.int64)[kept]
+        self.ids = [ids[i] for i in kept]
         self.words, self.starts, self.sizes = words, bounds[:-1][kept], np.diff(bounds)[kept]
         self.edits = (self.sizes * edit_share).astype(np.int64)
         runs = np.minimum(-(-(self.sizes - self.edits) // (self.edits + 1)), LONGEST_RUN)
@@ -159,7 +159,7 @@ class ItemIndex:
         # A run may lie near a text's edge, or the window reach beyond it: shift it inside.
         return pairs[:, 0], pairs[:, 1]
 
-    def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+    def search(self, texts: pa.Array) -> list[tuple[int, int | None, int, int, int]]:
         """(text, item, edits, first word, words) of every item found in every text."""
         words, bounds = word_fingerprints(texts, lower=True)
         if not len(words) or not len(self.ids):
@@ -188,7 +188,7 @@ class ItemIndex:
             edits, a, b = edits_within(self.words[self.starts[i] : self.starts[i] + size], words[lo:hi])
             if edits <= most and edits < best.get((text, i), (most + 1,))[0]:
                 best[text, i] = edits, lo - int(bounds[text]) + a, b - a
-        return [(text, int(self.ids[i]), *more) for (text, i), more in sorted(best.items())]
+        return [(text, self.ids[i], *more) for (text, i), more in sorted(best.items())]
 
 
 def find_items(
@@ -206,7 +206,8 @@ def find_items(
 
     Returns a row per document and item found: the id, ``item_id``, ``edits``,
     ``first_word`` and ``n_words`` of the closest place. Null and empty texts and items
-    match nothing. Repeated rows are searched each; other columns are ignored.
+    match nothing; an item without an id is found with a null ``item_id``. Repeated rows are
+    searched each; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {_FOUND}"
