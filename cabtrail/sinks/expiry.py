@@ -28,13 +28,13 @@ LEAF = list(LAKE_PARTITION_COLUMNS)
 
 
 def in_window(anchor: str = DEFAULT_ANCHOR, months: int = DEFAULT_MONTHS) -> Column:
-    """Whether a trip's file is for a month of the window; false where that month is unknown."""
+    """Whether a trip's file is for a month of the window, or may be: a NULL month alone is no reason to remove a trip."""
     window = window_months(anchor, months)
     (first_year, first_month), (last_year, last_month) = window[0], window[-1]
     year, month = F.col("source_year"), F.col("source_month")
     started = (year > first_year) | ((year == first_year) & (month >= first_month))
     ended = (year > last_year) | ((year == last_year) & (month > last_month))
-    return F.coalesce(started & ~ended, F.lit(False))
+    return F.coalesce(started & ~ended, F.lit(True))
 
 
 def expire_trips(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR, months: int = DEFAULT_MONTHS, file_type: str = "parquet") -> int:

@@ -87,7 +87,12 @@ def test_the_month_of_the_file_counts_not_that_of_the_pickup(spark, trips, scrat
     write_lake(old.unionAll(new).unionAll(new), scratch + "/lake")
     assert expire_trips(spark, scratch + "/lake", "2020-12", 18) == 1
     assert _same(read_lake(spark, scratch + "/lake"), new.unionAll(new))
-    assert leaf.withColumn("source_month", F.lit(None).cast("int")).where(in_window()).isEmpty()
+
+
+def test_trips_of_an_unknown_month_stay_unless_the_year_is_outside(spark):
+    files = spark.sql("SELECT * FROM VALUES (2019, NULL), (NULL, 3), (NULL, NULL), (2018, NULL), (2021, NULL) AS t(source_year, source_month)")
+    kept = files.where(in_window("2020-12", 18)).select("source_year").collect()
+    assert [r.source_year for r in kept] == [2019, None, None]
 
 
 def test_an_empty_lake_has_nothing_to_expire(spark, scratch):
