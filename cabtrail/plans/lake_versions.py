@@ -53,7 +53,7 @@ def lake_version_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = [publish(trips, root), publish(latest_trips(spark, tables_dir, changed), root, changed)]
     if changed:
         try:
-            publish(trips, root, audit=no_file_shorter(spark, root))
+            publish(read_version(spark, root, versions[0]), root, audit=no_file_shorter(spark, root))
         except LoadRefused as why:
             log.warning("not published: %s", why)
     return reduce(DataFrame.unionAll, [version_totals(spark, root, v, t) for v in versions for t in FILE_TYPES])

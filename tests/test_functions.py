@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from cabtrail.functions import calendar_columns, decode_flag, elapsed_seconds, speed_per_hour, typed
+from cabtrail.plans.trips import normalize_trips
 
 
 def _one(spark, expr, value, type_name="string"):
@@ -74,3 +76,17 @@ def test_speed_is_null_for_zero_time_and_negative_when_reversed(spark):
     df = spark.createDataFrame([(2.0, 0.0), (2.0, -3600.0), (None, 60.0), (1.0, 1800.0)], "d double, s double")
     got = [r.v for r in df.select(speed_per_hour("d", "s").alias("v")).collect()]
     assert got == [None, -2.0, None, 2.0]
+
+
+def test_typing_a_trip_stays_short_enough_to_be_compiled(spark, sf001, capsys):
+    # The JVM interprets methods of more than 8,000 bytes, for every row.
+    normalize_trips(spark, sf001).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 7000
+
+
+def test_white_space_and_missing_digits(spark):
+    as_int, as_decimal = _as("int"), _as("decimal(12,2)")
+    assert [_one(spark, as_int, t) for t in ["\t7.\r\n", " +.9 ", "-", ".", "+", "1 2", " "]] == [7, 0, None, None, None, None, None]
+    assert str(_one(spark, as_decimal, "\t.5\n")) == "0.50"
+    assert _one(spark, _as("double"), " -1e2\n") == -100.0
