@@ -49,21 +49,16 @@ def leaf_plan(files: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
 
 
 def _numbered_files(rows: DataFrame, files: DataFrame, most_rows: int) -> DataFrame:
-    """Rows with ``_file``, the number of the new file within the leaf.
+    """Rows of leaves that need several files, with ``_file``, the number of the new file within the leaf.
 
-    A leaf that fits one file needs no numbering. In a larger one, a row's place is the
-    number of rows in the files before its own, and its place in its own file; so rows are
-    only ever ordered within one old file.
+    A row's place is the number of rows in the files before its own, and its place in its own
+    file; so rows are only ever ordered within one old file.
     """
-    leaf = Window.partitionBy(*LEAF)
-    before = F.sum("rows").over(leaf.orderBy("path").rowsBetween(Window.unboundedPreceding, -1))
-    starts = files.select("path", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("rows").over(leaf).alias("_all"))
-    placed = rows.join(starts, rows["_path"] == starts["path"]).drop("path")
-    small = placed.where(F.col("_all") <= most_rows).withColumn("_file", F.lit(0).cast("long"))
+    before = F.sum("rows").over(Window.partitionBy(*LEAF).orderBy("path").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("path", F.coalesce(before, F.lit(0)).alias("_before"))
     own = F.row_number().over(Window.partitionBy("_path").orderBy(F.monotonically_increasing_id()))
-    number = F.floor((F.col("_before") + own - 1) / most_rows)
-    large = placed.where(F.col("_all") > most_rows).withColumn("_file", number)
-    return small.unionByName(large)
+    placed = rows.join(starts, rows["_path"] == starts["path"])
+    return placed.withColumn("_file", F.floor((F.col("_before") + own - 1) / most_rows))
 
 
 def compact_lake(spark: SparkSession, root: str, file_type: str = "parquet", most_rows: int = MOST_ROWS, files: DataFrame | None = None) -> int:
@@ -77,10 +72,18 @@ def compact_lake(spark: SparkSession, root: str, file_type: str = "parquet", mos
     if not _folders(spark, f"{root}/taxi_type=*"):
         return 0
     files = data_files(spark, root, file_type) if files is None else files
-    crowded = leaf_plan(files, most_rows).where("files > fewest").select(*LEAF)
+    crowded = leaf_plan(files, most_rows).where("files > fewest")
     lake = spark.read.format(source_for(file_type)).schema(conformed_ddl()).load(root)
-    rows = lake.select(*conformed_names(), F.col("_metadata.file_path").alias("_path")).join(crowded, LEAF, "left_semi")
-    numbered = _numbered_files(rows, files, most_rows).repartition(*LEAF, "_file").select(*conformed_names())
+
+    def rows_of(leaves: DataFrame) -> DataFrame:  # At most one row for each folder of the lake is sent to all tasks.
+        return lake.withColumn("_path", F.col("_metadata.file_path")).join(F.broadcast(leaves.select(*LEAF)), LEAF, "left_semi")
+
+    # Most leaves fit one file. Their rows need no place, and so no join with the files, which can be many.
+    numbered = rows_of(crowded.where("fewest = 1")).select(*conformed_names(), F.lit(0).cast("long").alias("_file"))
+    large = crowded.where("fewest > 1")
+    if not large.isEmpty():
+        numbered = numbered.unionAll(_numbered_files(rows_of(large), files, most_rows).select(*conformed_names(), "_file"))
+    numbered = numbered.repartition(*LEAF, "_file").select(*conformed_names())
     return replace_leaves(numbered, root, file_type, most_rows)
 
 
@@ -105,9 +108,10 @@ def _put_in_place(spark: SparkSession, root: str, run: str, stopped: bool = Fals
     staged = f"{root}/_compacted/{run}"
     leaves = ["/".join(f.split("/")[-len(LEAF) :]) for f in _folders(spark, staged + "/*=*" * len(LEAF))]
 
+    fs, path = file_system(spark, root)[0], spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
     def move(leaf: str) -> int:
-        fs, place = file_system(spark, f"{root}/{leaf}")
-        old = file_system(spark, f"{root}/_replaced/{run}/{leaf}")[1]
+        place, old = path(f"{root}/{leaf}"), path(f"{root}/_replaced/{run}/{leaf}")
         if stopped:
             if fs.exists(place) or not fs.exists(old):
                 return 0
@@ -115,7 +119,7 @@ def _put_in_place(spark: SparkSession, root: str, run: str, stopped: bool = Fals
             fs.mkdirs(old.getParent())
             if not fs.rename(place, old):
                 raise OSError(f"could not set {place} aside")
-        if not fs.rename(file_system(spark, f"{staged}/{leaf}")[1], place):
+        if not fs.rename(path(f"{staged}/{leaf}"), place):
             raise OSError(f"could not put {staged}/{leaf} in place")
         return 1
 

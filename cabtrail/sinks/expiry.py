@@ -58,12 +58,13 @@ def expire_trips(spark: SparkSession, root: str, anchor: str = DEFAULT_ANCHOR, m
 
 def _set_aside(spark: SparkSession, root: str, leaves: list[tuple]) -> int:
     run = uuid.uuid4().hex
+    fs, path = file_system(spark, root)[0], spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
     def move(values: tuple) -> None:
         leaf = "/".join(f"{c}={v}" for c, v in zip(LEAF, values, strict=True))
-        fs, old = file_system(spark, f"{root}/_replaced/{run}/{leaf}")
+        old = path(f"{root}/_replaced/{run}/{leaf}")
         fs.mkdirs(old.getParent())
-        if not fs.rename(file_system(spark, f"{root}/{leaf}")[1], old):
+        if not fs.rename(path(f"{root}/{leaf}"), old):
             raise OSError(f"could not set {root}/{leaf} aside")
 
     with ThreadPoolExecutor(MOVING_THREADS) as pool:
