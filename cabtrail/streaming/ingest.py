@@ -41,6 +41,7 @@ from cabtrail.operators.conform import conform, tag_source
 from cabtrail.operators.quality import file_outcomes
 from cabtrail.operators.retention import DEFAULT_ANCHOR, DEFAULT_MONTHS, window_file_names
 from cabtrail.sinks.files import source_for
+from cabtrail.sinks.lake import open_writers
 from cabtrail.sources.landing import read_header_line, read_landed_csv, utc_time
 
 log = logging.getLogger(__name__)
@@ -204,13 +205,14 @@ class FileIngest:
                 trips = conform(lines, feed, keep=()).select(*conformed_names())
                 stage = f"{attempt}/{feed.taxi_type}/lake"
                 cols = self.partition_by
-                (
-                    trips.repartition(*[F.col(c) for c in cols])
-                    .write.format(source_for(self.file_type))
-                    .partitionBy(*cols)
-                    .mode("errorifexists")
-                    .save(stage)
-                )
+                with open_writers(spark):
+                    (
+                        trips.repartition(*[F.col(c) for c in cols])
+                        .write.format(source_for(self.file_type))
+                        .partitionBy(*cols)
+                        .mode("errorifexists")
+                        .save(stage)
+                    )
                 if self.quality_root:
                     landed = spark.createDataFrame(
                         [(n, m) for n, _, m in files], "source_file string, millis bigint"

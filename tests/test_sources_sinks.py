@@ -6,8 +6,10 @@ import os
 
 import pytest
 from helpers import norm_rows, spark_rows
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from cabtrail.feeds import GREEN, YELLOW
+from cabtrail.feeds import CONFORMED_COLUMNS, GREEN, YELLOW
 from cabtrail.operators.conform import conform, normalize_feed, tag_source
 from cabtrail.operators.spec import SpecColumn, apply_spec, check_headers, check_required
 from cabtrail.plans.fleet_load import load_fleet, reload_fleet_year
@@ -131,3 +133,20 @@ def test_one_file_per_leaf(spark, scratch):
     write_lake(full.repartition(4), root, one_file_per_leaf=True)
     leaves = leaf_files(spark, root).collect()
     assert len(leaves) == 6 and all(r.files == 1 and r.trips == 5 for r in leaves)
+
+
+def test_a_task_writes_to_several_folders_without_sorting_its_rows(spark, scratch, monkeypatch):
+    # A task with a large month would spill all its rows to disk for the sort.
+    name, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def noted(writer, *args, **options):
+        seen.append(int(spark.conf.get(name)))
+        return save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    before, hours = spark.conf.get(name), [h for h in range(24) for _ in range(3)]
+    rows = spark.createDataFrame([("green", 2019, m, 1, h) for m in (1, 2) for h in hours], "taxi_type string, year int, month int, day int, hour int")
+    trips = rows.select(*[(rows[n] if n in rows.columns else F.lit(None)).cast(t).alias(n) for n, t in CONFORMED_COLUMNS])
+    write_lake(trips.coalesce(1), os.path.join(scratch, "lake"), one_file_per_leaf=True)
+    assert seen and min(seen) > 1 and spark.conf.get(name) == before
+    assert {(r.trips, r.files) for r in leaf_files(spark, os.path.join(scratch, "lake")).collect()} == {(3, 1)}
