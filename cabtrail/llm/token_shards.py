@@ -346,6 +346,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, id_col: str =
         for batch in batches:
             for lo, hi in parts_by_size(batch.column(1), SHARD_BYTES):
                 part = batch.slice(lo, hi - lo)
+                # Workers serve many steps, and Arrow keeps what those have freed.
+                pa.default_memory_pool().release_unused()
                 ids, bounds = encoder.encode(part.column(1))
                 symbols, starts, rules, lengths = compress(ids, bounds, encoder.first_rule)
                 row = {
