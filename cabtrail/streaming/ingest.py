@@ -124,39 +124,41 @@ class FileIngest:
         fs, path = _fs(self.spark, f"{self.checkpoint_dir}/{folder}")
         return {s.getPath().getName() for s in fs.listStatus(path)} if fs.exists(path) else set()
 
-    def _publish(self, staged: str, target_root: str, batch: str, tag: str) -> int:
-        """Move staged data files into ``target_root`` under batch-derived names.
+    def _publish(self, staged: str, target_root: str, batch: str, tag: str, levels: int = 0) -> int:
+        """Move staged data files, so many folders deep, into ``target_root`` under batch-derived names.
 
-        A batch has a file for each leaf folder; many are moved at a time, as a move is
+        A batch has a file for each leaf folder; many folders are served at a time, as a move is
         little else than waiting for the file system.
         """
         spark = self.spark
         fs, sroot = _fs(spark, staged)
         if not fs.exists(sroot):
             return 0
-        staged_files = []
-        it = fs.listFiles(sroot, True)
-        prefix = sroot.toUri().getPath().rstrip("/")
-        while it.hasNext():
-            staged_files.append(it.next().getPath())
-
-        def move(p) -> int:
-            name = p.getName()
-            if name.startswith("_") or name.startswith("."):
-                return 0
-            rel_dir = posixpath.dirname(p.toUri().getPath())[len(prefix):].strip("/")
-            ext = name[name.find(".") :] if "." in name else ""
-            dest_dir = f"{target_root}/{rel_dir}" if rel_dir else target_root
-            dest = _hpath(spark, f"{dest_dir}/part-{batch}-{tag}{ext}")
-            if fs.exists(dest):
-                return 0
-            fs.mkdirs(_hpath(spark, dest_dir))
-            if not fs.rename(p, dest):
-                raise OSError(f"could not publish {p} to {dest}")
-            return 1
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # Each look at this name asks the JVM for all its parts.
+        prefix, folders = sroot.toUri().getPath().rstrip("/"), {}
+        # A glob lists names only. Hadoop's recursive listing also asks for each file's owner,
+        # for which it starts a process where its native library is missing.
+        root = re.sub(r"([\[\]{}*?\\])", r"\\\1", staged)
+        for status in fs.globStatus(path(root + "/*" * levels + "/[^_.]*")):
+            file = status.getPath().toUri().getPath()
+            folders.setdefault(posixpath.dirname(file)[len(prefix) :].strip("/"), []).append(file)
+
+        def move(folder: str) -> int:
+            dest_dir = f"{target_root}/{folder}" if folder else target_root
+            fs.mkdirs(path(dest_dir))
+            moved = 0
+            for file in folders[folder]:
+                _, dot, ext = posixpath.basename(file).partition(".")
+                dest = path(f"{dest_dir}/part-{batch}-{tag}{dot}{ext}")
+                if fs.exists(dest):
+                    continue
+                if not fs.rename(path(f"{staged}/{file[len(prefix) :].strip('/')}"), dest):
+                    raise OSError(f"could not publish {file} to {dest_dir}")
+                moved += 1
+            return moved
 
         with ThreadPoolExecutor(PUBLISHING_THREADS) as pool:
-            return sum(pool.map(move, staged_files))
+            return sum(pool.map(move, folders))
 
     def process_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         # At most max_files rows: the stream hands out that many files per batch.
@@ -230,7 +232,7 @@ class FileIngest:
             finally:
                 if self.quality_root:
                     lines.unpersist()
-            self._publish(f"{attempt}/{feed.taxi_type}/lake", self.lake_root, batch, feed.taxi_type)
+            self._publish(f"{attempt}/{feed.taxi_type}/lake", self.lake_root, batch, feed.taxi_type, len(self.partition_by))
             if self.quality_root:
                 self._publish(f"{attempt}/{feed.taxi_type}/quality", self.quality_root, batch, feed.taxi_type)
         self._note("published", batch)

@@ -7,6 +7,7 @@ import os
 
 from cabtrail.feeds import GREEN
 from cabtrail.sources.lake import read_lake
+from cabtrail.streaming import ingest
 from cabtrail.streaming.ingest import FileIngest
 from cabtrail.streaming.live import LiveView
 
@@ -125,3 +126,24 @@ def test_landing_time_does_not_depend_on_the_time_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert landed == [dt.datetime(2020, 9, 13, 12, 28, 20)]
+
+
+def test_staged_files_are_published_without_asking_for_their_owners(spark, scratch, monkeypatch):
+    class NamesOnly:
+        """A file system without the recursive listing, which asks for the owner of each file."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            assert name not in ("listFiles", "listLocatedStatus")
+            return getattr(self.fs, name)
+
+    found = ingest._fs
+    monkeypatch.setattr(ingest, "_fs", lambda spark, path: (NamesOnly(found(spark, path)[0]), found(spark, path)[1]))
+    job = ingest.FileIngest(spark, [], f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/checkpoint")
+    rows = spark.range(6).selectExpr("id", "id % 2 AS a", "id % 3 AS b").coalesce(1)
+    rows.write.partitionBy("a", "b").parquet(f"{scratch}/{{staged}}")
+    assert job._publish(f"{scratch}/{{staged}}", f"{scratch}/lake", "b1", "green", 2) == 6
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/lake").collect()} == {tuple(r) for r in rows.collect()}
+    assert job._publish(f"{scratch}/{{staged}}", f"{scratch}/lake", "b1", "green", 2) == 0
