@@ -81,6 +81,23 @@ def test_audit_finds_files_that_lost_trips(spark, trips, scratch):
         audit(trips.where("source_year != 2019 OR source_month != 1"))
 
 
+def test_both_formats_are_written_from_rows_dealt_out_once(spark, trips, scratch, monkeypatch):
+    plans, roots, write = [], (f"{scratch}/parquet", f"{scratch}/avro"), type(trips).write.fget
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(type(trips), "write", property(noted))
+    lake.write_both_formats(trips, *roots)
+    lake.replace_fleet_year_both(trips, *roots, "green", 2019)
+    assert len(plans) == 4 and all(p.startswith("InMemoryRelation") for p in plans)
+    monkeypatch.undo()
+    for root, file_type in zip(roots, versions.FILE_TYPES, strict=True):
+        stored = read_lake(spark, root, file_type)
+        assert stored.exceptAll(trips.select(stored.columns)).isEmpty() and stored.count() == trips.count()
+
+
 @pytest.mark.parametrize("step", ["write", "rename"])
 def test_fleet_year_stays_in_both_lakes_if_avro_fails(spark, trips, scratch, monkeypatch, step):
     roots = f"{scratch}/parquet", f"{scratch}/avro"
